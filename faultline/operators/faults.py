@@ -348,7 +348,16 @@ def apply_custom_fault(
     each engine is one pandas frame, so it suits functions that need a whole series; built-in
     faults use column expressions instead and never gather an engine.
     """
-    schema = df.schema.add("fault_label", "int").add("fault_type", "string").add("fault_target", "string")
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        df.schema.fields
+        + [
+            T.StructField("fault_label", T.IntegerType()),
+            T.StructField("fault_type", T.StringType()),
+            T.StructField("fault_target", T.StringType()),
+        ]
+    )
     cols = list(df.columns)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
