@@ -15,3 +15,11 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python workers receive this package's functions by value, so grouped-map and pandas UDFs
+# run on executors where the package is not installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
