@@ -48,3 +48,14 @@ def uniform_int(low, high, u: Column) -> Column:
 def normal(u1: Column, u2: Column) -> Column:
     """Standard normal from two unit draws (Box-Muller)."""
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
+def hashed_unit_draw(name: str, *keys, seed: int = DEFAULT_SEED) -> Column:
+    """A cheaper keyed draw in (0, 1) for sampling many rows: 52 bits of xxhash64.
+
+    Like ``unit_draw`` it depends only on the seed, the name and the keys, but it needs no
+    string formatting, so it stays a few machine operations inside generated code.
+    """
+    cols = [k if isinstance(k, Column) else F.col(k) for k in keys]
+    h = F.xxhash64(F.lit(seed).cast("bigint"), F.lit(name), *cols)
+    return (F.shiftrightunsigned(h, 12).cast("double") + F.lit(0.5)) / F.lit(_TWO_52)

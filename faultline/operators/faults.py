@@ -324,7 +324,17 @@ def apply_fault(df: DataFrame, catalog: DataFrame, label: int, faults=None) -> D
 
 
 def union_classes(df: DataFrame, catalog: DataFrame, faults=None) -> DataFrame:
-    """Union of the healthy copy and the five faulty copies, columns matched by name."""
+    """The healthy copy and the five faulty copies of every row, tagged with their classes.
+
+    Computed in the single shared pass of ``inject_all``; it equals ``union_classes_plain``.
+    """
+    faults = faults or standard_faults()
+    six = inject_all(df.select(*TELEMETRY_COLUMNS), faults)
+    return tag_with_catalog(six, catalog)
+
+
+def union_classes_plain(df: DataFrame, catalog: DataFrame, faults=None) -> DataFrame:
+    """Union all of the tagged healthy copy and each tagged fault, columns matched by name."""
     faults = faults or standard_faults()
     base = df.select(*TELEMETRY_COLUMNS)
     out = tag_class(base, catalog, 0)

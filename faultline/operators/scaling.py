@@ -27,17 +27,18 @@ def fit_scaler(df: DataFrame, features=FEATURES) -> DataFrame:
     ``scale`` is the population standard deviation, or 1 when the feature is constant
     (min = max, tested exactly) or has no values.
     """
+    # Mask missing values first, so each aggregate reads a plain column and skips nulls.
+    masked = df.select(*[present(c).alias(c) for c in features])
     aggs = []
     for c in features:
-        v = present(c)
         aggs += [
-            F.count(v).alias(f"{c}__count"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_pop(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
+            F.count(c).alias(f"{c}__count"),
+            F.avg(c).alias(f"{c}__mean"),
+            F.stddev_pop(c).alias(f"{c}__std"),
+            F.min(c).alias(f"{c}__min"),
+            F.max(c).alias(f"{c}__max"),
         ]
-    wide = df.agg(*aggs)
+    wide = masked.agg(*aggs)
     rows = []
     for pos, c in enumerate(features, start=1):
         cnt, lo, hi = F.col(f"{c}__count"), F.col(f"{c}__min"), F.col(f"{c}__max")

@@ -48,7 +48,7 @@ class KeyedTable:
         overwrite), which is the same as applying them one by one.
         """
         keys = list(self.keys)
-        resolved = self._resolve_per(rows, batch_col, keys)
+        resolved = self._resolve_per(rows, batch_col, keys).repartition("batch")
         (
             resolved.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
