@@ -142,6 +142,7 @@ class Noise:
     ramp: tuple = (1.0, 3.0)
     seed: int = DEFAULT_SEED
     z: Column | None = None
+    reads_context_twice = True
 
     @property
     def stats(self):
@@ -185,6 +186,7 @@ class Spike:
     duration: tuple = (1, 3)
     magnitude: tuple = (3.0, 5.0)
     seed: int = DEFAULT_SEED
+    reads_context_twice = True
 
     @property
     def stats(self):
@@ -235,9 +237,22 @@ def standard_faults(seed: int = DEFAULT_SEED) -> dict[int, object]:
     }
 
 
+def _shared(ctx: DataFrame, faults) -> DataFrame:
+    """The series context, checkpointed when several branches of the plan read it.
+
+    Noise and spike faults aggregate over the context and join the result back, so without a
+    checkpoint every branch would recompute the positions and their shuffles.
+    """
+    if any(getattr(f, "reads_context_twice", False) for f in faults):
+        from faultline.session import reliable_checkpoint
+
+        return reliable_checkpoint(ctx)
+    return ctx
+
+
 def inject(df: DataFrame, fault) -> DataFrame:
     """Apply one fault to every engine of ``df``; same rows and columns, targets changed."""
-    ctx = series_context(df, fault.stats, ENTITY, ORDER, POS, LEN)
+    ctx = _shared(series_context(df, fault.stats, ENTITY, ORDER, POS, LEN), [fault])
     ctx = fault.prepare(ctx)
     outs = fault.outputs()
     return ctx.select(*[outs.get(c, F.col(c)).alias(c) for c in df.columns])
@@ -279,7 +294,7 @@ def inject_all(df: DataFrame, faults: dict[int, object], healthy_label: int = 0)
     one variant per class with ``inline``. The result equals the union of ``inject`` per fault.
     """
     stats = sorted({c for f in faults.values() for c in f.stats})
-    ctx = series_context(df, stats, ENTITY, ORDER, POS, LEN)
+    ctx = _shared(series_context(df, stats, ENTITY, ORDER, POS, LEN), faults.values())
     for f in faults.values():
         ctx = f.prepare(ctx)
     variants = [F.struct(F.lit(healthy_label).alias("fault_label"), *[F.col(c).alias(c) for c in df.columns])]

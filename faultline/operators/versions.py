@@ -15,18 +15,27 @@ from pyspark.sql import types as T
 from faultline.schema import ENTITY, ORDER, RECEIVED, TELEMETRY_COLUMNS
 
 
-def latest_versions(
-    df: DataFrame, keys=(ENTITY, ORDER), version: str = RECEIVED
-) -> DataFrame:
-    """One row per key: the row with the greatest ``version``.
+def pick_version(df: DataFrame, keys, version: str, keep: str = "last") -> DataFrame:
+    """One row per key: every column taken from the row with the greatest (or least) version.
 
     Rows equal on the key and the version must be equal in every column, so ties are exact
-    repeats. Grouping treats a null key as one more key. Column order and values are kept.
+    repeats. Each column is a ``max_by``/``min_by`` on the version: their buffers are fixed
+    width for numeric and timestamp columns, so Spark runs a hash aggregate that combines
+    map-side before the shuffle. Grouping treats a null key as one more key.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys and c != version]
-    picked = df.groupBy(*keys).agg(F.max(F.struct(version, *others)).alias("__v"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"__v.{c}").alias(c) for c in df.columns])
+    by = F.max_by if keep == "last" else F.min_by
+    top = F.max if keep == "last" else F.min
+    picked = df.groupBy(*keys).agg(top(version).alias(version), *[by(c, version).alias(c) for c in others])
+    return picked.select(*df.columns)
+
+
+def latest_versions(
+    df: DataFrame, keys=(ENTITY, ORDER), version: str = RECEIVED
+) -> DataFrame:
+    """One row per key: the row with the greatest ``version``; column order and values kept."""
+    return pick_version(df, keys, version, "last")
 
 
 def current_telemetry(feed: DataFrame) -> DataFrame:
@@ -36,10 +45,7 @@ def current_telemetry(feed: DataFrame) -> DataFrame:
 
 def first_versions(df: DataFrame, keys=(ENTITY, ORDER), version: str = RECEIVED) -> DataFrame:
     """One row per key: the row with the least ``version`` (the first arrival)."""
-    keys = list(keys)
-    others = [c for c in df.columns if c not in keys and c != version]
-    picked = df.groupBy(*keys).agg(F.min(F.struct(version, *others)).alias("__v"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"__v.{c}").alias(c) for c in df.columns])
+    return pick_version(df, keys, version, "first")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

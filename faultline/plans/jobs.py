@@ -137,7 +137,9 @@ def clip_to_band_job(spark, folder):
 
 
 def _telemetry26(spark, folder):
-    return current(spark, folder).select(*TELEMETRY_COLUMNS)
+    """Current telemetry's 26 columns, checkpointed: every fault and model job reads it in
+    several branches (positions, statistics, rows)."""
+    return current(spark, folder, shared=True).select(*TELEMETRY_COLUMNS)
 
 
 def gradual_drift_job(spark, folder):

@@ -14,9 +14,18 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def current(spark: SparkSession, folder: str) -> DataFrame:
-    """Current telemetry: the feed resolved to one row per engine cycle."""
-    return current_telemetry(load(spark, folder, "telemetry"))
+def current(spark: SparkSession, folder: str, shared: bool = False) -> DataFrame:
+    """Current telemetry: the feed resolved to one row per engine cycle.
+
+    ``shared`` checkpoints the result in the shared checkpoint folder, for jobs whose plan
+    reads it in several branches, so the version resolution runs once.
+    """
+    cur = current_telemetry(load(spark, folder, "telemetry"))
+    if shared:
+        from faultline.session import reliable_checkpoint
+
+        return reliable_checkpoint(cur)
+    return cur
 
 
 def output_folder(spark: SparkSession, name: str) -> str:

@@ -31,6 +31,10 @@ class KeyedTable:
     def _resolve(self, df: DataFrame) -> DataFrame:
         keys = list(self.keys)
         version = list(self.version)
+        if len(version) == 1:
+            from faultline.operators.versions import pick_version
+
+            return pick_version(df, keys, version[0], self.keep)
         others = [c for c in df.columns if c not in keys and c not in version]
         packed = F.struct(*version, *others)
         pick = F.max(packed) if self.keep == "last" else F.min(packed)
