@@ -4,8 +4,7 @@ WITH cur AS (
     SELECT *, row_number() OVER (PARTITION BY engine_id, cycle ORDER BY received_at DESC) AS rn FROM telemetry
   ) WHERE rn = 1
 ), long_ AS (
-  UNPIVOT (SELECT engine_id, op_setting_1, op_setting_2, op_setting_3, sensor_1, sensor_2, sensor_3, sensor_4, sensor_5, sensor_6, sensor_7, sensor_8, sensor_9, sensor_10, sensor_11, sensor_12, sensor_13, sensor_14, sensor_15, sensor_16, sensor_17, sensor_18, sensor_19, sensor_20, sensor_21, count(*) OVER (PARTITION BY engine_id) AS rows_ FROM cur)
-  ON op_setting_1, op_setting_2, op_setting_3, sensor_1, sensor_2, sensor_3, sensor_4, sensor_5, sensor_6, sensor_7, sensor_8, sensor_9, sensor_10, sensor_11, sensor_12, sensor_13, sensor_14, sensor_15, sensor_16, sensor_17, sensor_18, sensor_19, sensor_20, sensor_21 INTO NAME feature VALUE x
+  SELECT * FROM (SELECT engine_id, op_setting_1, op_setting_2, op_setting_3, sensor_1, sensor_2, sensor_3, sensor_4, sensor_5, sensor_6, sensor_7, sensor_8, sensor_9, sensor_10, sensor_11, sensor_12, sensor_13, sensor_14, sensor_15, sensor_16, sensor_17, sensor_18, sensor_19, sensor_20, sensor_21, count(*) OVER (PARTITION BY engine_id) AS rows_ FROM cur) UNPIVOT INCLUDE NULLS (x FOR feature IN (op_setting_1, op_setting_2, op_setting_3, sensor_1, sensor_2, sensor_3, sensor_4, sensor_5, sensor_6, sensor_7, sensor_8, sensor_9, sensor_10, sensor_11, sensor_12, sensor_13, sensor_14, sensor_15, sensor_16, sensor_17, sensor_18, sensor_19, sensor_20, sensor_21))
 )
 SELECT engine_id, feature, max(rows_)::BIGINT AS rows, count(x) FILTER (WHERE NOT isnan(x))::BIGINT AS count,
   avg(x) FILTER (WHERE NOT isnan(x)) AS mean, stddev_pop(x) FILTER (WHERE NOT isnan(x)) AS std
