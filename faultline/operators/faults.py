@@ -395,3 +395,49 @@ def apply_custom_fault(
         return changed
 
     return df.groupBy(entity).applyInPandas(run, schema)
+
+
+def fault_effects(labelled: DataFrame, targets, label: str = "fault_label") -> DataFrame:
+    """Per (faulty label, target sensor): pairs with the healthy copy of the same engine cycle,
+    how many differ, and the mean and mean absolute difference.
+
+    ``labelled`` holds one row per (label, engine, cycle); ``targets`` lists (label, sensors).
+    All labels meet in one aggregation keyed by (engine, cycle): each label's reading becomes
+    a column, so no label is joined to the healthy rows separately.
+    """
+    sensors = sorted({s for _, ss in targets for s in ss})
+    labels = sorted({0} | {lab for lab, _ in targets})
+    wide = labelled.groupBy(ENTITY, ORDER).agg(
+        *[
+            F.max(F.when(F.col(label) == lab, F.col(s))).alias(f"__{lab}_{s}")
+            for lab in labels
+            for s in sensors
+        ],
+        *[F.max(F.when(F.col(label) == lab, F.lit(1))).alias(f"__has_{lab}") for lab in labels],
+    )
+    aggs = []
+    for lab, ss in targets:
+        for s in ss:
+            f, h = F.col(f"__{lab}_{s}"), F.col(f"__0_{s}")
+            ok = (F.col(f"__has_{lab}") == 1) & (F.col("__has_0") == 1) & ~is_missing(f) & ~is_missing(h)
+            d = F.when(ok, f - h)
+            aggs += [
+                F.count(d).alias(f"{lab}_{s}__pairs"),
+                F.count(F.when(ok & (f != h), 1)).alias(f"{lab}_{s}__changed"),
+                F.avg(d).alias(f"{lab}_{s}__mean"),
+                F.avg(F.abs(d)).alias(f"{lab}_{s}__abs"),
+            ]
+    totals = wide.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(lab).cast("int").alias(label),
+            F.lit(s).alias("sensor"),
+            F.col(f"{lab}_{s}__pairs").cast("bigint").alias("pairs"),
+            F.col(f"{lab}_{s}__changed").cast("bigint").alias("changed"),
+            F.col(f"{lab}_{s}__mean").alias("mean_delta"),
+            F.col(f"{lab}_{s}__abs").alias("mean_abs_delta"),
+        )
+        for lab, ss in targets
+        for s in ss
+    ]
+    return totals.select(F.inline(F.array(*rows)))

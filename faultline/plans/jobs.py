@@ -196,45 +196,9 @@ def drift_shift_per_engine_job(spark, folder):
 
 def fault_effect_summary_job(spark, folder):
     """Per faulty label and target sensor: pairs with the healthy copy and their deltas."""
-    from faultline.operators.joins import join_on
-
     fd = versions.distinct_rows(_fd(spark, folder))
     cat = _catalog(spark, folder).where(F.col("fault_label") > 0).select("fault_label", "target_sensors").collect()
-    healthy = fd.where(F.col("fault_label") == 0)
-    parts = []
-    for r in cat:
-        lab = r["fault_label"]
-        sensors = list(r["target_sensors"])
-        faulty = fd.where(F.col("fault_label") == lab).select(ENTITY, ORDER, *[F.col(s).alias(f"__f_{s}") for s in sensors])
-        pair = join_on(faulty, healthy.select(ENTITY, ORDER, *sensors), [ENTITY, ORDER])
-        aggs = []
-        for s in sensors:
-            f, h = F.col(f"__f_{s}"), F.col(s)
-            ok = f.isNotNull() & ~F.isnan(f) & h.isNotNull() & ~F.isnan(h)
-            d = F.when(ok, f - h)
-            aggs += [
-                F.count(d).alias(f"{s}__pairs"),
-                F.count(F.when(ok & (f != h), 1)).alias(f"{s}__changed"),
-                F.avg(d).alias(f"{s}__mean"),
-                F.avg(F.abs(d)).alias(f"{s}__abs"),
-            ]
-        wide = pair.agg(*aggs)
-        rows = [
-            F.struct(
-                F.lit(lab).cast("int").alias("fault_label"),
-                F.lit(s).alias("sensor"),
-                F.col(f"{s}__pairs").cast("bigint").alias("pairs"),
-                F.col(f"{s}__changed").cast("bigint").alias("changed"),
-                F.col(f"{s}__mean").alias("mean_delta"),
-                F.col(f"{s}__abs").alias("mean_abs_delta"),
-            )
-            for s in sensors
-        ]
-        parts.append(wide.select(F.inline(F.array(*rows))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return faults.fault_effects(fd, [(r["fault_label"], list(r["target_sensors"])) for r in cat])
 
 
 def apply_custom_fault_job(spark, folder):
@@ -298,14 +262,20 @@ def filter_by_keys_job(spark, folder):
 
 
 def split_dataset_job(spark, folder):
-    """Split by engine and write train and test as sorted header CSV folders."""
+    """Split by engine and write both sides as header CSV folders ``split=train`` and
+    ``split=test``, each ordered by engine then cycle; returns the rows read back.
+
+    One job writes both sides: rows are range-partitioned on (side, engine, cycle), so every
+    output file is sorted and the files of a side follow each other in order.
+    """
+    from faultline.schema import LABELLED_SCHEMA
+
     rows = _split_rows(spark, folder)
     out = output_folder(spark, "split")
-    for side in ("train", "test"):
-        part = rows.where(F.col("split") == side).select(*LABELLED_COLUMNS)
-        csv_export.write_csv(part.orderBy(F.col(ENTITY).asc_nulls_last(), ORDER), f"{out}/{side}")
+    ordered = rows.select(*LABELLED_COLUMNS, "split").orderBy("split", F.col(ENTITY).asc_nulls_last(), ORDER)
+    ordered.write.mode("overwrite").partitionBy("split").option("header", "true").csv(out)
     split.log_split_summary(split.split_summary(rows))
-    return rows
+    return spark.read.schema(LABELLED_SCHEMA).option("header", "true").option("enforceSchema", "false").csv(out)
 
 
 # Profiles and checks --------------------------------------------------------------------------
@@ -493,8 +463,10 @@ def score_anomalies_job(spark, folder):
 
 def fit_on_train_score_all_job(spark, folder):
     """Scaler and forest from healthy rows of train engines only; every labelled row scored."""
+    from faultline.session import reliable_checkpoint
+
     fd = versions.distinct_rows(_fd(spark, folder))
-    rows = split.assign_split(fd, split.group_split(_fd(spark, folder), TEST_SIZE))
+    rows = reliable_checkpoint(split.assign_split(fd, split.group_split(_fd(spark, folder), TEST_SIZE)))
     train = rows.where((F.col("split") == "train") & (F.col("fault_label") == 0))
     scaler = Scaler.fit(train)
     model = fit_forest(complete_rows(scaler.transform(train)), FEATURES)

@@ -5,7 +5,6 @@ replacing that folder, so applying the same batch again leaves the table unchang
 costs the batch, not the table. ``read()`` resolves every key to its newest version over all
 batches (a map-side-combined aggregate), so applying batches in any order, or an older batch
 after a newer one, gives the same table: an older version never replaces a newer one.
-``compact()`` folds the batches into one snapshot folder that later reads start from.
 
 Keys compare null-safe (grouping treats null as a value). The version is a column or a struct
 of columns; ``keep="first"`` keeps the oldest version instead, for first-arrival tables.
