@@ -41,3 +41,11 @@ def clip_to_band(x, mu, low: float = 0.9, high: float = 1.1) -> Column:
     x, mu = _c(x), _c(mu)
     clipped = F.least(F.greatest(x, F.lit(low) * mu), F.lit(high) * mu)
     return F.when(x.isNull() | F.isnan(x), x).otherwise(clipped)
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultline.functions.values import is_missing, present
+from faultline.functions.values import is_missing, present, utc_day
 from faultline.operators.joins import join_on
 from faultline.operators.stats import auc_against, box_whiskers, exact_quantiles
 from faultline.schema import ENTITY, MEASURED, RECEIVED, SENSORS, sql_type_name
@@ -165,7 +165,7 @@ def score_auc_by_fault(df: DataFrame, score: str = "anomaly_score", label: str =
 def late_arrival_report(feed: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per UTC day of measurement: readings, late readings, their share and the largest delay."""
     delay = F.unix_micros(RECEIVED).cast("double") / 1e6 - F.unix_micros(MEASURED).cast("double") / 1e6
-    d = feed.select(F.to_date(MEASURED).alias("day"), delay.alias("__d"))
+    d = feed.select(utc_day(MEASURED).alias("day"), delay.alias("__d"))
     g = d.groupBy("day").agg(
         F.count(F.lit(1)).cast("bigint").alias("readings"),
         F.count(F.when(F.col("__d") > late_after, 1)).cast("bigint").alias("late"),
@@ -176,7 +176,7 @@ def late_arrival_report(feed: DataFrame, late_after: int = LATE_AFTER_SECONDS) -
 
 def approx_distinct_engines(feed: DataFrame, rsd: float = 0.05) -> DataFrame:
     """Per UTC day of measurement: exact rows and a HyperLogLog++ estimate of engines."""
-    return feed.groupBy(F.to_date(MEASURED).alias("day")).agg(
+    return feed.groupBy(utc_day(MEASURED).alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.approx_count_distinct(ENTITY, rsd).cast("bigint").alias("engines"),
     )

@@ -29,6 +29,7 @@ from faultline.schema import (
 )
 from faultline.sources import csv_export, whitespace
 from faultline.sources.keyed_table import KeyedTable
+from faultline.functions.values import utc_day
 
 log = logging.getLogger("faultline.jobs")
 
@@ -62,7 +63,7 @@ def upsert_telemetry_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into a keyed table one receipt day (UTC) at a time; read it back."""
     feed = load(spark, folder, "telemetry").select(*FEED_COLUMNS)
     table = KeyedTable(spark, output_folder(spark, "telemetry_upserts"), (ENTITY, ORDER), ("received_at",))
-    table.merge_batches(feed.withColumn("__day", F.date_format("received_at", "yyyyMMdd")), "__day")
+    table.merge_batches(feed.withColumn("__day", F.date_format(utc_day("received_at"), "yyyyMMdd")), "__day")
     return table.read(FEED_COLUMNS)
 
 

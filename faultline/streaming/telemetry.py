@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faultline.functions.values import is_missing
+from faultline.functions.values import is_missing, utc_day
 from faultline.operators.forest import IsolationForest
 from faultline.operators.scaling import Scaler
 from faultline.schema import ENTITY, FEATURES, FEED_COLUMNS, FEED_SCHEMA, MEASURED, ORDER, RECEIVED
@@ -136,7 +136,7 @@ def quality_counts(stream: DataFrame, target: str, checkpoint: str, available_no
     missing_any = F.lit(False)
     for c in FEATURES:
         missing_any = missing_any | is_missing(c)
-    counts = stream.groupBy(F.to_date(RECEIVED).alias("day")).agg(
+    counts = stream.groupBy(utc_day(RECEIVED).alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count(F.when(missing_any, 1)).cast("bigint").alias("missing_rows"),
         F.count(F.when(F.col(ENTITY).isNull(), 1)).cast("bigint").alias("null_engine_rows"),
