@@ -78,3 +78,14 @@ def test_equal_medians_do_not_pass(spark):
     assert not checks.check_score_separation(df).first().passed
     df = labelled(spark, [(0, 0.1), (1, 0.2)])
     assert checks.check_score_separation(df).first().passed
+
+
+def test_empty_inputs_give_empty_or_null_reports(spark):
+    from faultline.operators.profile import box_stats, cohort_median, score_auc_by_fault
+    from faultline.schema import default_catalog
+
+    empty = spark.createDataFrame([], "engine_id long, fault_label int, anomaly_score double")
+    assert score_auc_by_fault(empty).count() == 0
+    assert box_stats(empty, default_catalog(spark)).count() == 0
+    r = cohort_median(empty).first()
+    assert r.healthy_median is None and r.faulty_median is None
