@@ -86,6 +86,17 @@ class Scaler:
     def fit(cls, df: DataFrame, features=FEATURES) -> Scaler:
         return cls.from_stats(fit_scaler(df, features))
 
+    def save(self, spark, path: str) -> None:
+        """Write the statistics as a small table (one row per feature)."""
+        rows = [(c, i + 1, m, sc) for i, (c, m, sc) in enumerate(zip(self.features, self.means, self.scales))]
+        spark.createDataFrame(rows, "feature string, position int, mean double, scale double").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> Scaler:
+        return cls.from_stats(spark.read.parquet(path))
+
     def expressions(self) -> dict[str, F.Column]:
         out = {}
         for c, m, s in zip(self.features, self.means, self.scales):

@@ -20,6 +20,15 @@ RECOMMENDED_CONF = {
 }
 
 
+def configured(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """A session builder with the settings the jobs are planned for: adaptive execution
+    (runtime broadcast of measured small sides, skew splitting, partition coalescing), UTC
+    and Arrow transfer for the pandas UDFs."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory named by the session; raises when none is set."""
     sc = spark.sparkContext

@@ -53,3 +53,21 @@ def test_training_uses_only_complete_rows(spark):
     model = fit_forest(complete_rows(df, ["a", "b"]), ["a", "b"], trees=5)
     assert model.psi == 1
     assert df.select(model.score_column(spark, ["a", "b"]).alias("s")).where(F.col("s").isNotNull()).first().s == 0.0
+
+
+def test_saved_model_scores_the_same(spark):
+    import uuid
+
+    from faultline.operators.forest import IsolationForest
+
+    rng = np.random.default_rng(2)
+    df = frame(spark, [tuple(p) for p in rng.normal(0, 1, size=(100, 2))])
+    scaler = Scaler.fit(df, ["a", "b"])
+    model = fit_forest(scaler.transform(df), ["a", "b"], trees=20)
+    root = f"{spark.sparkContext.getCheckpointDir()}/model-{uuid.uuid4().hex}"
+    scaler.save(spark, f"{root}/scaler")
+    model.save(spark, f"{root}/forest")
+    s2, m2 = Scaler.load(spark, f"{root}/scaler"), IsolationForest.load(spark, f"{root}/forest")
+    a = [r.s for r in scaler.transform(df).select(model.score_column(spark, ["a", "b"]).alias("s")).collect()]
+    b = [r.s for r in s2.transform(df).select(m2.score_column(spark, ["a", "b"]).alias("s")).collect()]
+    assert a == b
