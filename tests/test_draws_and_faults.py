@@ -121,3 +121,27 @@ def test_noise_keeps_engine_mean(spark, sf001):
     assert a.keys() == b.keys()
     for k in a:
         assert b[k] == pytest.approx(a[k], rel=1e-9)
+
+
+def test_spikes_are_spaced_and_bounded(spark, sf01):
+    from faultline.operators.faults import Spike
+    from faultline.operators.series import series_context
+    from faultline.plans.tables import current
+    from faultline.schema import TELEMETRY_COLUMNS
+
+    base = current(spark, sf01).select(*TELEMETRY_COLUMNS)
+    spike = Spike()
+    ctx = series_context(base, spike.stats)
+    bursts = spike.spikes(ctx).collect()
+    by_engine = {}
+    for r in bursts:
+        by_engine.setdefault(r.engine_id, []).append((r.start, r.end))
+    lengths = {r.engine_id: r.n for r in ctx.select("engine_id", "n").distinct().collect()}
+    for e, spans in by_engine.items():
+        spans.sort()
+        n = lengths[e]
+        assert len(spans) <= max(1, int(0.05 * n))
+        for (s0, e0), (s1, _) in zip(spans, spans[1:]):
+            assert s1 - e0 >= 10
+        for s, end in spans:
+            assert 1 <= end - s <= 3 and end <= n
