@@ -7,8 +7,9 @@ all rows. The operators here avoid that:
 - positions come from blocks of cycles: rows are counted per (engine, block), the counts get
   running offsets (a small table), and rows are numbered within their (engine, block)
   partition, so a long engine is spread over many tasks;
-- statistics are hash aggregates on the engine, combined map-side before the shuffle, and
-  joined back (broadcast at run time when adaptive execution finds them small).
+- statistics come from the same (engine, block) aggregate: each block's count, mean and
+  variance combine exactly across the engine's blocks, and the small result is joined back
+  (broadcast at run time when adaptive execution finds it small).
 """
 
 from __future__ import annotations
@@ -36,21 +37,43 @@ def sd_col(c: str) -> str:
 
 
 def block_offsets(
-    df: DataFrame, entity=ENTITY, order: str = ORDER, block: int = BLOCK_CYCLES, length: str = "n"
+    df: DataFrame,
+    entity=ENTITY,
+    order: str = ORDER,
+    block: int = BLOCK_CYCLES,
+    length: str = "n",
+    stats_cols=(),
 ) -> DataFrame:
-    """Per (entity, block of ``order`` values): rows before the block and the series length."""
+    """Per (entity, block of ``order`` values): rows before the block and the series length.
+
+    With ``stats_cols``, the same aggregate also gives each column's engine mean and population
+    deviation over non-missing values: blocks contribute count, mean and variance, which
+    combine exactly (n = sum n_b, mean = sum n_b m_b / n, M2 = sum n_b v_b + sum n_b (m_b - mean)^2),
+    so the rows are aggregated once for positions and statistics together.
+    """
     entity = _as_list(entity)
-    counts = df.groupBy(*entity, (F.floor(F.col(order) / F.lit(block))).alias("__blk")).agg(
-        F.count(F.lit(1)).alias("__cnt")
-    )
+    aggs = [F.count(F.lit(1)).alias("__cnt")]
+    for c in stats_cols:
+        v = present(c)
+        aggs += [F.count(v).alias(f"__k_{c}"), F.avg(v).alias(f"__m_{c}"), F.var_pop(v).alias(f"__v_{c}")]
+    counts = df.groupBy(*entity, (F.floor(F.col(order) / F.lit(block))).alias("__blk")).agg(*aggs)
     before = Window.partitionBy(*entity).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*entity)
-    return counts.select(
-        *entity,
-        "__blk",
+    out = counts.select(
+        "*",
         F.coalesce(F.sum("__cnt").over(before), F.lit(0)).cast("bigint").alias("__off"),
         F.sum("__cnt").over(whole).cast("bigint").alias(length),
+        *[
+            F.when(F.sum(f"__k_{c}").over(whole) > 0, F.sum(F.col(f"__k_{c}") * F.col(f"__m_{c}")).over(whole) / F.sum(f"__k_{c}").over(whole)).alias(mu_col(c))
+            for c in stats_cols
+        ],
     )
+    for c in stats_cols:
+        k, m, v = F.col(f"__k_{c}"), F.col(f"__m_{c}"), F.col(f"__v_{c}")
+        m2 = F.sum(k * v).over(whole) + F.sum(k * (m - F.col(mu_col(c))) * (m - F.col(mu_col(c)))).over(whole)
+        out = out.withColumn(sd_col(c), F.when(F.col(mu_col(c)).isNotNull(), F.sqrt(m2 / F.sum(k).over(whole))))
+    keep = [*entity, "__blk", "__off", length] + [x for c in stats_cols for x in (mu_col(c), sd_col(c))]
+    return out.select(*keep)
 
 
 def with_position(
@@ -61,14 +84,17 @@ def with_position(
     length: str = "n",
     block: int = BLOCK_CYCLES,
     extra: DataFrame | None = None,
+    stats_cols=(),
 ) -> DataFrame:
     """Add the 0-based position of each row in its series and the series length.
 
-    ``order`` must be unique within an entity. ``extra`` is an optional per-entity table joined
-    onto the small block table before it meets the rows, so the rows take one join for both.
+    ``order`` must be unique within an entity. ``stats_cols`` adds each column's engine mean
+    and deviation (``__mu_<col>``, ``__sd_<col>``) from the same block aggregate. ``extra`` is an
+    optional per-entity table joined onto the small block table before it meets the rows, so
+    the rows take one join for all of them.
     """
     entity = _as_list(entity)
-    offsets = block_offsets(df, entity, order, block, length)
+    offsets = block_offsets(df, entity, order, block, length, stats_cols)
     if extra is not None:
         offsets = join_on(offsets, extra, entity, "left")
     keyed = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block)))
@@ -101,9 +127,7 @@ def series_context(
 
     The statistics columns are named ``__mu_<col>`` and ``__sd_<col>``.
     """
-    entity = _as_list(entity)
-    stats = moments(df, entity, list(stats_cols)) if stats_cols else None
-    return with_position(df, entity, order, position, length, extra=stats)
+    return with_position(df, entity, order, position, length, stats_cols=list(stats_cols))
 
 
 def series_position(df: DataFrame) -> DataFrame:
