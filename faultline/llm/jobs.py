@@ -14,6 +14,7 @@ from faultline.llm import (
     exact_dedup,
     language_models,
     mixing,
+    near_dedup,
     personal_data,
     quality,
     sharding,
@@ -124,3 +125,8 @@ def language_model_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     good = _table(spark, folder, "labels").filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
     target = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET)
     return language_models.score(_table(spark, folder, "documents"), target)
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
