@@ -16,6 +16,8 @@ from faultline.session import work_folder
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Size of the filter that keeps texts without a partner from being moved: 8 MB.
+FILTER_BITS = 1 << 26
 
 
 def normalised(text: Column) -> Column:
@@ -71,6 +73,19 @@ def current_entries(spark: SparkSession, state: str) -> DataFrame:
     return rows.groupBy("digest").agg(newest.alias("e")).select("digest", "e.*")
 
 
+def _with_likely_hit(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows whose digest may be among ``hits``: all that are, and a few others.
+
+    A bitmap of set size, broadcast, tells; so the texts of rows without a partner stay put.
+    """
+    number = F.pmod(F.xxhash64("digest"), F.lit(FILTER_BITS)) + 1
+    bitmap = hits.groupBy(F.bitmap_bucket_number(number).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("_bits"))
+    rows = rows.withColumn("_part", F.bitmap_bucket_number(number)).join(F.broadcast(bitmap), "_part")
+    place = F.bitmap_bit_position(number)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    return rows.filter(F.call_function("getbit", byte, (place % 8).cast("int")) == 1).drop("_part", "_bits")
+
+
 def deduplicate(spark: SparkSession, path: str, state: str | None = None, digest=sha256) -> DataFrame:
     """Every row of the Parquet table at ``path`` with the row that stays for its text.
 
@@ -86,7 +101,7 @@ def deduplicate(spark: SparkSession, path: str, state: str | None = None, digest
     found = docs.select("doc_id", digest(text).alias("digest")).join(entries.drop("place"), "digest")
     hits = entries.filter("group_size > 1")
     located = docs.select(text.alias("text"), digest(text).alias("digest"), F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("at"))
-    located = located.join(hits.select("digest", "place"), "digest")
+    located = _with_likely_hit(located, hits).join(hits.select("digest", "place"), "digest")
     stored = located.filter(F.col("at") == F.col("place")).select("digest", F.col("text").alias("stored"))
     differ = located.join(stored, "digest").filter(F.col("text") != F.col("stored")).select("digest").distinct()
     if not differ.isEmpty():
