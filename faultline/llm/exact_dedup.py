@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from faultline.session import work_folder
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, closed after each batch, so that idle partitions hold no files or memory.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 #: Size of the filter that keeps texts without a partner from being moved: 8 MB.
 FILTER_BITS = 1 << 26
 
@@ -35,8 +38,9 @@ def update_state(spark: SparkSession, path: str, schema, state: str, digest=sha2
     Each batch writes the entries that it changed to ``<state>/entries``. A batch that runs again
     after a failure writes the same folder again, so a restart changes nothing.
     """
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
+    for key, value in _STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         folder, name = path.rstrip("/").rsplit("/", 1)
         first = spark.read.schema(schema).parquet(path).select("_metadata.file_name").first()
@@ -59,10 +63,11 @@ def update_state(spark: SparkSession, path: str, schema, state: str, digest=sha2
         query = entries.writeStream.outputMode("update").option("checkpointLocation", f"{state}/progress")
         query.trigger(availableNow=True).foreachBatch(write).start().awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def current_entries(spark: SparkSession, state: str) -> DataFrame:
