@@ -99,7 +99,7 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The model of toxic passages, learned from labels outside the held-out quarter."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    return toxicity.fit_on(labelled_sample(docs, labels, "toxic", 4, 2, SAMPLE // 2))
+    return toxicity.fit_on(labelled_sample(docs, labels, "toxic", 4, 2, SAMPLE // 3))
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
