@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faultline.session import reliable_checkpoint
 from faultline.functions.values import is_missing, present, utc_day
 from faultline.operators.joins import join_on
 from faultline.operators.stats import auc_against, box_whiskers, exact_quantiles
@@ -236,10 +237,11 @@ def sort_series(df: DataFrame, keys=(ENTITY, "cycle", "fault_label")) -> DataFra
 
     The global numbering uses range partitions: rows are counted per range partition, the
     counts get running offsets (one row per partition), and rows are numbered inside their
-    partition, so no task holds more than one range.
+    partition, so no task holds more than one range. The rows are checkpointed with their range,
+    because the counts and the rows must come from the same ranges.
     """
     order = [F.col(k).asc_nulls_last() for k in keys]
-    ranged = df.repartitionByRange(*order).withColumn("__p", F.spark_partition_id())
+    ranged = reliable_checkpoint(df.repartitionByRange(*order).withColumn("__p", F.spark_partition_id()))
     within = Window.partitionBy("__p").orderBy(*order)
     numbered = ranged.withColumn("__r", F.row_number().over(within))
     counts = numbered.groupBy("__p").agg(F.max("__r").alias("__cnt"))

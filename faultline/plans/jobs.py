@@ -274,9 +274,9 @@ def split_dataset_job(spark, folder):
     rows = _split_rows(spark, folder)
     out = output_folder(spark, "split")
     ordered = rows.select(*LABELLED_COLUMNS, "split").orderBy("split", F.col(ENTITY).asc_nulls_last(), ORDER)
-    ordered.write.mode("overwrite").partitionBy("split").option("header", "true").csv(out)
+    ordered.write.mode("overwrite").partitionBy("split").options(**csv_export.KEEP_SPACES).option("header", "true").csv(out)
     split.log_split_summary(split.split_summary(rows))
-    return spark.read.schema(LABELLED_SCHEMA).option("header", "true").option("enforceSchema", "false").csv(out)
+    return csv_export.read_csv(spark, out, LABELLED_SCHEMA)
 
 
 # Profiles and checks --------------------------------------------------------------------------
@@ -468,9 +468,9 @@ def fit_on_train_score_all_job(spark, folder):
 
     fd = versions.distinct_rows(_fd(spark, folder))
     rows = reliable_checkpoint(split.assign_split(fd, split.group_split(_fd(spark, folder), TEST_SIZE)))
-    train = rows.where((F.col("split") == "train") & (F.col("fault_label") == 0))
+    train = complete_rows(rows.where((F.col("split") == "train") & (F.col("fault_label") == 0)))
     scaler = Scaler.fit(train)
-    model = fit_forest(complete_rows(scaler.transform(train)), FEATURES)
+    model = fit_forest(scaler.transform(train), FEATURES)
     scored = labelled.score(spark, rows.drop("anomaly_score"), scaler, model)
     return scored.select("fault_label", ENTITY, ORDER, "split", "anomaly_score")
 
