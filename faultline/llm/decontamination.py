@@ -56,7 +56,7 @@ class Walks:
 class Items:
     """Benchmark items as words, and the keys of the walks from OFFSETS places in each.
 
-    An item is followed through as many kept places as its length allows: one for three words.
+    An item is followed through as many kept places as its length allows: one for two words.
     """
 
     def __init__(self, items: list[tuple[int, str]]):
@@ -69,14 +69,14 @@ class Items:
         for number, (_, item) in enumerate(self.items):
             if not len(item):
                 continue
-            room = max(1, len(item) - 3 * LEVELS)
+            room = max(1, len(item) - (3 * LEVELS if len(item) >= 3 * LEVELS else LEVELS))
             starts = np.unique(np.linspace(0, room - 1, OFFSETS).astype(np.int64))
             padded = np.concatenate([item, np.zeros(STRIDE * LEVELS, np.uint64)])
             for walk in range(WALKS):
                 steps = self.walks.keys(padded, starts, walk)
                 level, left, key = next(steps)
                 while True:
-                    last = level + 1 >= np.clip((len(item) - starts[left]) // 3, 1, LEVELS)
+                    last = level + 1 >= np.clip((len(item) - starts[left]) // 2, 1, LEVELS)
                     for s, k in zip(starts[left[last]].tolist(), key[last].tolist()):
                         self.ends[walk, level][k].append((number, s))
                     going[walk, level].extend(key[~last].tolist())
