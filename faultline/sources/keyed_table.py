@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+#: Up to how many tasks, and files, one batch is dealt over.
+FILES_PER_BATCH = 16
+
 
 @dataclass
 class KeyedTable:
@@ -51,7 +54,8 @@ class KeyedTable:
         overwrite), which is the same as applying them one by one.
         """
         keys = list(self.keys)
-        resolved = self._resolve_per(rows, batch_col, keys).repartition("batch")
+        part = F.pmod(F.hash(*keys), F.lit(FILES_PER_BATCH))
+        resolved = self._resolve_per(rows, batch_col, keys).repartition("batch", part)
         (
             resolved.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
