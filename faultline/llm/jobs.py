@@ -28,8 +28,6 @@ from faultline.session import reliable_checkpoint, work_folder
 SHARDS = 16
 #: Most labelled documents of either class that a model is fitted to.
 SAMPLE = 6_000
-#: Most labelled documents that make the target corpus of the language models.
-TARGET = 20_000
 #: Toxicity from which a document is rejected.
 TOXIC = 0.3
 
@@ -122,9 +120,8 @@ def benchmark_passages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """How near each document is to those labelled as good, by cross-entropy difference."""
-    good = _table(spark, folder, "labels").filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    target = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET)
-    return language_models.score(_table(spark, folder, "documents"), target)
+    good = _table(spark, folder, "labels").filter("quality = 1").select("doc_id")
+    return language_models.score(_table(spark, folder, "documents"), good)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,125 +1,166 @@
 """Cross-entropy difference: how much better a target corpus explains a text than all documents do.
 
-Two bigram models share one vocabulary, the most frequent words of all documents, and one way of
-smoothing. One is counted over the target documents, the other over all. A document's score is its
-mean loss per word under the target model less that under the other; low scores are near the target.
+Two bigram models know every word of all documents. One is counted over the target documents, the
+other over all. A document's score is its mean loss per word under the target model less that under
+the other; low scores are near the target. A document's own words are taken out of both models
+before it is scored, or each target document would be near the target by its rare words alone.
+
+The counts grow with the corpus, so no task holds all of them. Documents are dealt into slices, and
+terms (words and pairs of words) by their hash into ranges. Each slice sends its distinct terms and
+counts to the ranges, which add them up and send the sums back to the slices that asked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.words import coded_words, hashes, plain, slices
-from faultline.session import reliable_checkpoint
-
-#: Entries of the vocabulary, with 0 for all other words and 1 for a document's start.
-VOCABULARY = 2_048
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word, by its hash, occurs in all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0, 32_000_000):
-            _, codes, words = coded_words(batch.column(0))
-            if len(codes):
-                numbers = np.bincount(codes, minlength=len(words)).astype(np.int64)
-                columns = [pa.array(hashes(plain(words)).view(np.int64)), pa.array(numbers)]
-                yield pa.RecordBatch.from_arrays(columns, ["word", "n"])
-
-    return docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _ids(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vocabulary numbers of all words with a start before each document, and the bounds."""
-    bounds, codes, words = coded_words(texts)
+from faultline.llm.words import coded_words, hashes, mixed, plain
+
+#: Bytes of text in a slice, on average.
+SLICE = 8_000_000
+#: Ranges of terms at least, and slices for each range in large corpora.
+RANGES, SLICES_A_RANGE = 256, 4
+#: How many words seen after a word weigh as much as the frequency of single words.
+PRIOR = 5.0
+#: Stands before the first word of a text and after the last.
+_EDGE = np.uint64(1)
+_COUNTS = "slice bigint, kind int, range int, terms binary, n binary, n_target binary"
+_SUMS = "slice bigint, kind int, range int, distinct bigint, total bigint, total_target bigint, n binary, n_target binary"
+
+
+def _terms(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """How many words each text has, and for an edge and then the words of each text: where the one
+    before is, and the terms, which are the word itself and its pair with the one before. The last
+    word is before the edge, so each word is as often before another as it occurs."""
+    bounds, codes, words = coded_words(pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string()))
+    sizes = np.diff(bounds)
     bounds = bounds + np.arange(len(bounds))
-    ids = np.ones(bounds[-1], dtype=np.int64)
+    word = np.full(bounds[-1], _EDGE)
+    before = np.arange(len(word)) - 1
+    before[bounds[:-1]] = bounds[1:] - 1
     if len(codes):
-        word = hashes(plain(words)).view(np.int64)
-        at = np.searchsorted(known, word)
-        number = np.where(known[np.minimum(at, len(known) - 1)] == word, at + 2, 0) if len(known) else np.zeros(len(word), np.int64)
-        real = np.ones(len(ids), dtype=bool)
+        real = np.ones(len(word), dtype=bool)
         real[bounds[:-1]] = False
-        ids[real] = number[codes]
-    return bounds, ids
-
-
-def pair_counts(docs: DataFrame, known: np.ndarray) -> DataFrame:
-    """How often each pair of vocabulary entries occurs in all documents and in the target ones.
-
-    ``docs`` has the columns text and target.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-    size = len(known) + 2
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, size * size), dtype=np.int64)
-        for batch in slices(batches, 0):
-            bounds, ids = _ids(batch.column(0), shared.value)
-            pairs = ids[:-1] * size + ids[1:]
-            pairs = np.where(ids[1:] == 1, -1, pairs)
-            target = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), np.diff(bounds))[1:]
-            for row, some in ((0, pairs >= 0), (1, (pairs >= 0) & target)):
-                sums[row] += np.bincount(pairs[some], minlength=size * size)
-        pair = np.flatnonzero(sums[0])
-        for i in range(0, len(pair), 100_000):
-            some = pair[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[0][some]), pa.array(sums[1][some])], ["pair", "n", "n_target"])
-
-    counts = docs.select("text", "target").mapInArrow(count, "pair bigint, n bigint, n_target bigint")
-    return counts.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-
-
-def losses(pairs: np.ndarray, counts: np.ndarray, size: int, weight: float = 0.7) -> np.ndarray:
-    """Loss of each entry after each other one, in a table; single entries smooth the pairs."""
-    table = np.zeros(size * size)
-    table[pairs] = counts
-    table = table.reshape(size, size)
-    single = (table.sum(axis=0) + 1) / (table.sum() + size)
-    seen = table.sum(axis=1, keepdims=True)
-    share = np.where(seen > 0, weight, 0.0)
-    return -np.log(share * table / np.maximum(seen, 1) + (1 - share) * single).astype(np.float32)
-
-
-def score(docs: DataFrame, target_ids: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+        word[real] = hashes(plain(words))[codes]
+    return sizes, before, [word, mixed(word[before] * np.uint64(31) + word)]
+
+
+def _is_target(docs: pa.Table, target: pa.Table) -> np.ndarray:
+    ids = target["target_id"].drop_null()
+    return pc.is_in(docs["doc_id"], value_set=ids.combine_chunks()).to_numpy().astype(bool)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all second ones and so on, which compresses well."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(blob: bytes) -> np.ndarray:
+    return np.frombuffer(blob, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_unpacked(blob) for blob in column.to_pylist()]).astype(np.int64)
+
+
+def _count(docs: pa.Table, target: pa.Table, number: int, ranges: int) -> pa.Table:
+    """The distinct terms of a slice with their counts, one row for each kind and range."""
+    sizes, _, kinds = _terms(docs["text"])
+    chosen = np.repeat(_is_target(docs, target), sizes + 1)
+    edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)
+    rows = []
+    for kind, terms in enumerate(kinds):
+        known, at = np.unique(terms, return_inverse=True)
+        counts = [np.bincount(some, minlength=len(known)) for some in (at, at[chosen])]
+        cuts = [0, *np.searchsorted(known, edges).tolist(), len(known)]
+        for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            steps = np.diff(known[a:b], prepend=np.uint64(0))
+            rows.append((number, kind, r, *(_packed(x) for x in (steps, counts[0][a:b], counts[1][a:b]))))
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    names = ["slice", "kind", "range", "terms", "n", "n_target"]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Counts over all slices of the terms in one range, in the order in which each slice sent them."""
+    terms = [np.cumsum(_unpacked(blob), dtype=np.uint64) for blob in rows["terms"].to_pylist()]
+    known, at = np.unique(np.concatenate(terms), return_inverse=True)
+    cuts = np.cumsum([len(t) for t in terms])[:-1]
+    columns, totals = [], []
+    for name in ("n", "n_target"):
+        sums = np.bincount(at, _numbers(rows[name]), len(known)).astype(np.int64)
+        columns.append(pa.array([_packed(x) for x in np.split(sums[at], cuts)], pa.binary()))
+        totals.append(int(sums.sum()))
+    same = [pa.array(np.full(rows.num_rows, x, np.int64)) for x in (len(known), *totals)]
+    names = ["slice", "kind", "range", "distinct", "total", "total_target", "n", "n_target"]
+    return pa.table([rows["slice"], rows["kind"], rows["range"], *same, *columns], names)
+
+
+def _mean_losses(texts: pa.ChunkedArray, target: np.ndarray, sums: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """How many words each text has, and its mean loss per word under the target model and under
+    that of all documents."""
+    sizes, before, kinds = _terms(texts)
+    doc = np.repeat(np.arange(len(sizes)), sizes + 1)
+    sums = sums.sort_by([("kind", "ascending"), ("range", "ascending")])
+    found: dict[str, list[np.ndarray]] = {"n": [], "n_target": []}
+    for kind, terms in enumerate(kinds):
+        part = sums.filter(pc.equal(sums["kind"], kind))
+        known, at = np.unique(terms, return_inverse=True)
+        _, place, times = np.unique(doc * len(known) + at, return_inverse=True, return_counts=True)
+        own = times[place]
+        found["n"].append(_numbers(part["n"])[at] - own)
+        found["n_target"].append(_numbers(part["n_target"])[at] - own * target[doc])
+    words = sums.filter(pc.equal(sums["kind"], 0))
+    distinct, total, total_target = (pc.sum(words[c]).as_py() for c in ("distinct", "total", "total_target"))
+    rest = total - sizes - 1
+    rest_target = total_target - (sizes + 1) * target
+    none = rest_target == 0
+    means = []
+    for name, total in (("n_target", np.where(none, rest, rest_target)), ("n", rest)):
+        word, pair = (np.where(none[doc], a, b) for a, b in zip(found["n"], found[name]))
+        # Smoothing in proportion to a model's size: what neither has seen costs the same in both.
+        share = np.where(rest > 0, total / np.maximum(rest, 1), 1.0)
+        single = (word + share[doc]) / (total + share * distinct)[doc]
+        prior = PRIOR * share[doc]
+        loss = -np.log((pair + prior * single) / (word[before] + prior))
+        loss[np.cumsum(sizes + 1) - sizes - 1] = 0
+        means.append(np.bincount(doc, loss, len(sizes)) / np.maximum(sizes, 1))
+    return sizes, means
+
+
+def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """doc_id, n_words, target_loss, corpus_loss and their difference, score, of every document.
 
-    ``target_ids`` names the target documents by doc_id; it is broadcast, so pass a bounded
-    number. Both models are counted over whole texts. Texts without words have null losses and
-    score 0, as has every text if there is no target document.
+    ``target_ids`` names the target documents by doc_id, any number of them. Both models are
+    counted over whole texts. Texts without words have null losses and score 0, as has every text
+    if there is no other target document.
     """
-    docs = docs.select("doc_id", "text")
-    frequent = word_counts(docs).orderBy(F.desc("n"), "word").limit(vocabulary - 2).toArrow()
-    known = np.sort(frequent.column("word").to_numpy())
-    size = len(known) + 2
-    chosen = F.broadcast(target_ids.select("doc_id", F.lit(True).alias("target")).distinct())
-    marked = docs.join(chosen, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    counts = reliable_checkpoint(pair_counts(marked, known)).toArrow()
-    pairs = counts.column("pair").to_numpy()
-    models = [losses(pairs, counts.column(c).to_numpy(), size) for c in ("n_target", "n")]
-    if not len(pairs) or not counts.column("n_target").to_numpy().any():
-        models[0] = models[1]
-    shared = docs.sparkSession.sparkContext.broadcast((known, *models))
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, *tables = shared.value
-        for batch in slices(batches, 1):
-            bounds, ids = _ids(batch.column(1), known)
-            words = np.diff(bounds) - 1
-            means = []
-            for table in tables:
-                loss = np.where(ids[1:] == 1, 0.0, table[ids[:-1], ids[1:]])
-                sums = np.concatenate([[0.0, 0.0], np.cumsum(loss)])
-                means.append((sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(words, 1))
-            none = words == 0
-            columns = [batch.column(0), pa.array(words), *(pa.array(m, mask=none) for m in means), pa.array(means[0] - means[1])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "target_loss", "corpus_loss", "score"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(rate, f"doc_id {kind}, n_words bigint, target_loss double, corpus_loss double, score double")
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = size // SLICE + 1
+    ranges = max(RANGES, slices // SLICES_A_RANGE)
+    spread = F.when(F.col("doc_id").isNull(), F.col("text"))
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id", spread), F.lit(slices)).alias("slice"), "doc_id", "text")
+    target = target_ids.select(F.col("doc_id").cast(doc_id).alias("target_id")).filter("target_id is not null").distinct()
+    target = target.select(F.pmod(F.xxhash64("target_id"), F.lit(slices)).alias("slice"), "target_id")
+
+    def count(key: tuple[pa.Scalar], texts: pa.Table, chosen: pa.Table) -> pa.Table:
+        return _count(texts, chosen, key[0].as_py(), ranges)
+
+    def rate(texts: pa.Table, others: pa.Table) -> pa.Table:
+        sums = others.filter(pc.is_valid(others["kind"]))
+        sizes, means = _mean_losses(texts["text"], _is_target(texts, others), sums)
+        none = sizes == 0
+        columns = [texts["doc_id"], pa.array(sizes), *(pa.array(m, mask=none) for m in means), pa.array(means[0] - means[1])]
+        return pa.table(columns, ["doc_id", "n_words", "target_loss", "corpus_loss", "score"])
+
+    texts = dealt.groupBy("slice")
+    counts = texts.cogroup(target.groupBy("slice")).applyInArrow(count, _COUNTS)
+    sums = counts.groupBy("kind", "range").applyInArrow(_add_up, _SUMS)
+    others = sums.unionByName(target, allowMissingColumns=True)
+    result = f"doc_id {doc_id}, n_words bigint, target_loss double, corpus_loss double, score double"
+    return texts.cogroup(others.groupBy("slice")).applyInArrow(rate, result)
