@@ -69,7 +69,7 @@ class Items:
         for number, (_, item) in enumerate(self.items):
             if not len(item):
                 continue
-            room = max(1, len(item) - (3 * LEVELS if len(item) >= 3 * LEVELS else LEVELS))
+            room = max(1, len(item) - LEVELS)
             starts = np.unique(np.linspace(0, room - 1, OFFSETS).astype(np.int64))
             padded = np.concatenate([item, np.zeros(STRIDE * LEVELS, np.uint64)])
             for walk in range(WALKS):
