@@ -15,6 +15,24 @@ from pyspark.sql import functions as F
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
+#: Characters of an account number by country; other countries' may have any length.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban() -> str:
+    known = "|".join(codes.replace(" ", "|") for codes in _IBAN_LENGTHS.values())
+    kinds = [rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"]
+    for length, codes in _IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        end = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        kinds.append(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{end}")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
+
 
 def _digits(hit: Column) -> Column:
     return F.regexp_replace(hit, "[^0-9]", "")
@@ -57,7 +75,7 @@ KINDS = (
     Kind("ip", ".", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", lambda h: h.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"), 0.6, "ip|address|host|server"),
     Kind("card", "", r"[0-9](?:[ -]?[0-9])++", lambda h: F.length(_digits(h)).between(13, 19) & luhn(_digits(h)), 0.7, "card|visa|pay|credit"),
     Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", lambda h: F.length(_digits(h)).between(9, 15), 0.6, "phone|tel|call|mobile|fax"),
-    Kind("iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", mod97, 0.7, "iban|account|bank"),
+    Kind("iban", "", _iban(), mod97, 0.7, "iban|account|bank"),
     Kind("local_phone", "", r"(?<![0-9+.-])0[0-9]{2,4}[ /-][0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9.-])", lambda h: F.lit(True), 0.3, "phone|tel|call|mobile|fax"),
 )
 THRESHOLD = 0.5
