@@ -103,21 +103,25 @@ def spans_of(text: Column, kind: Kind) -> Column:
 
     def widths(p: Column) -> Column:
         each = F.transform(p["hits"], lambda h, i: (F.length(h) + F.length(F.get(p["gaps"], i))).cast("bigint"))
-        return _let(F.struct(p["gaps"].alias("gaps"), p["hits"].alias("hits"), each.alias("each")), sums)
+        tails = F.transform(p["hits"], lambda h, i: F.substring(F.concat(F.get(p["gaps"], i), h), -40, 40))
+        return _let(F.struct(p["gaps"].alias("gaps"), p["hits"].alias("hits"), each.alias("each"), tails.alias("tails")), sums)
 
     def sums(p: Column) -> Column:
         blocks = F.transform(
             F.sequence(F.lit(0), F.floor(F.size(p["hits"]) / _BLOCK).cast("int")),
             lambda b: _sum(F.slice(p["each"], b * _BLOCK + 1, F.lit(_BLOCK))),
         )
-        return _let(F.struct(p["gaps"].alias("gaps"), p["hits"].alias("hits"), p["each"].alias("each"), blocks.alias("blocks")), found)
+        return _let(F.struct(p["gaps"].alias("gaps"), p["hits"].alias("hits"), p["each"].alias("each"), p["tails"].alias("tails"), blocks.alias("blocks")), found)
 
     def found(p: Column) -> Column:
         def one(hit: Column, i: Column) -> Column:
             block = F.floor(i / _BLOCK).cast("int")
             gap = F.get(p["gaps"], i)
             start = _sum(F.slice(p["blocks"], F.lit(1), block)) + _sum(F.slice(p["each"], block * _BLOCK + 1, i % _BLOCK)) + F.length(gap)
-            near = F.lower(F.substring(gap, -40, 40)).rlike(kind.context)
+            # Each match and the gap before it have 3 characters or more, so 14 of them cover 40.
+            last = F.slice(p["tails"], F.greatest(i - 13, F.lit(1)), F.least(i, F.lit(14)))
+            before = F.substring(F.concat(F.array_join(last, ""), gap), -40, 40)
+            near = F.lower(before).rlike(kind.context)
             score = F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)
             ok = kind.valid(hit) & (score >= THRESHOLD)
             return F.when(ok, F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(hit)).alias("end"), score.alias("score")))
