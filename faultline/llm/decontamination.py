@@ -3,8 +3,8 @@
 A random walk turns a sequence of words into a longer one, in which words that were inserted,
 dropped or changed cost a few differing places only. Hashing keeps a few places of the walks from
 inside each benchmark item and from every word of every document; where all of them agree, the
-item is laid over an item-sized window and the words to change are counted exactly. Several walks
-make it unlikely that edits hide a passage.
+item is laid over an item-sized window and the words to change are counted exactly, unless
+more of the item's words are absent there than may change. Several walks make it unlikely that edits hide a passage.
 """
 
 from __future__ import annotations
@@ -190,7 +190,8 @@ def _find(docs: DataFrame, block: list[tuple[int, str]], most: float) -> DataFra
                     done = start + slack // 2 + 1
                     low = max(bounds[doc], start - slack)
                     high = min(bounds[doc + 1], start + len(item) + 2 * slack)
-                    if low < high:
+                    absent = np.count_nonzero(np.isin(item, words[low:high], invert=True)) if low < high else len(item)
+                    if absent <= most * len(item):
                         edits, a, b = fewest_edits(item, words[low:high])
                         if edits <= most * len(item) and (best is None or edits < best[0]):
                             best = (edits, low + a - bounds[doc], low + b - bounds[doc])

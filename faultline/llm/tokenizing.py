@@ -3,7 +3,7 @@
 Byte-level vocabularies cut a text before a single space or line feed that stands between two
 other characters, and between a letter and the full stop or comma after it. ``PieceEncoder`` has
 the library encode each distinct part between such places once and joins the stored ids; texts
-with longer runs of white space are encoded whole. The ids equal the library's for the whole text.
+with longer runs of white space or special tokens are encoded whole. The ids equal the library's for the whole text.
 """
 
 from __future__ import annotations
@@ -20,30 +20,37 @@ def default_tokenizer_file() -> str:
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; remembers up to ``keep`` parts."""
+    """Encodes texts to little-endian unsigned 32-bit ids; remembers about ``keep`` parts.
+
+    When there are more, those seen in one call only are forgotten."""
 
     def __init__(self, tokenizer_json: str, keep: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(tokenizer_json)
-        self.model.encode_special_tokens = True
+        self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
         vocab = self.model.get_vocab()
         self.opens = np.zeros(max(vocab.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocab.items() if token[0] in "ĠĊ"]] = True
         self.keep = keep
         self.parts: dict[str, bytes | None] = {}
+        self.again: set[str] = set()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.parts) > self.keep:
-            self.parts.clear()
+            self.parts = {part: self.parts[part] for part in self.again}
+            self.again = set()
         parts = [t.replace("\n", " \n").split(" ") for t in texts]
         starts = [p.pop(0) for p in parts]
         heads = self._encode_whole(starts)
-        self._learn(set(chain.from_iterable(parts)).difference(self.parts))
+        seen = set(chain.from_iterable(parts))
+        new = seen.difference(self.parts)
+        self.again |= seen - new
+        self._learn(new)
         out: list[bytes | None] = []
-        for start, head, rest in zip(starts, heads, parts):
-            if rest and start[-1:].isspace():
+        for text, start, head, rest in zip(texts, starts, heads, parts):
+            if rest and start[-1:].isspace() or any(token in text for token in self.special):
                 out.append(None)
                 continue
             try:
