@@ -15,6 +15,7 @@ from faultline.llm import (
     language_models,
     mixing,
     near_dedup,
+    packing,
     personal_data,
     quality,
     sharding,
@@ -127,3 +128,10 @@ def language_model_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in sequences of 2,048 token ids, with checksums."""
+    with open(default_tokenizer_file(), encoding="utf-8") as file:
+        pieces = packing.pack(_table(spark, folder, "documents"), file.read())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

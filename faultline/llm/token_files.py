@@ -21,7 +21,7 @@ from faultline.session import reliable_checkpoint
 _encoders: dict[int, PieceEncoder] = {}
 
 
-def _encoder(tokenizer_json: str) -> PieceEncoder:
+def shared_encoder(tokenizer_json: str) -> PieceEncoder:
     """One encoder for each Python worker, so that tasks share what it remembers."""
     key = zlib.crc32(tokenizer_json.encode())
     if key not in _encoders:
@@ -54,7 +54,7 @@ def write_token_files(
     tail = np.array(end, dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = shared_encoder(shared.value)
         for whole in batches:
             for start in range(0, whole.num_rows, 1_000):
                 batch = whole.slice(start, 1_000)
