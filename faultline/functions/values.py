@@ -5,7 +5,10 @@ Spark has both null and NaN; "missing" means either one throughout the package.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +25,11 @@ def is_missing(c, dtype: T.DataType | None = None) -> Column:
     return c.isNull() | F.isnan(c)
 
 
+def any_missing(df: DataFrame, columns) -> Column:
+    """True when any of the columns is missing in a row."""
+    return reduce(or_, [is_missing(c, df.schema[c].dataType) for c in columns])
+
+
 def not_missing(c, dtype: T.DataType | None = None) -> Column:
     return ~is_missing(c, dtype)
 

@@ -13,8 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import checks, faults, profile, scaling, series, split, versions
-from faultline.operators.forest import complete_rows, fit_forest
+from faultline.operators import checks, drift, faults, fleet, profile, regimes, scaling, series, split, threshold, versions
+from faultline.operators.forest import IsolationForest, complete_rows, fit_forest
 from faultline.operators.scaling import Scaler
 from faultline.operators.spacing import accept_spaced
 from faultline.plans import labelled
@@ -24,10 +24,13 @@ from faultline.schema import (
     FEATURES,
     FEED_COLUMNS,
     LABELLED_COLUMNS,
+    MEASURED,
     ORDER,
+    SENSORS,
     TELEMETRY_COLUMNS,
 )
-from faultline.sources import csv_export, whitespace
+from faultline.session import reliable_checkpoint
+from faultline.sources import csv_export, inferred_csv, whitespace
 from faultline.sources.keyed_table import KeyedTable
 from faultline.functions.values import utc_day
 
@@ -464,8 +467,6 @@ def score_anomalies_job(spark, folder):
 
 def fit_on_train_score_all_job(spark, folder):
     """Scaler and forest from healthy rows of train engines only; every labelled row scored."""
-    from faultline.session import reliable_checkpoint
-
     fd = versions.distinct_rows(_fd(spark, folder))
     rows = reliable_checkpoint(split.assign_split(fd, split.group_split(_fd(spark, folder), TEST_SIZE)))
     train = complete_rows(rows.where((F.col("split") == "train") & (F.col("fault_label") == 0)))
@@ -493,11 +494,43 @@ def debounce_alerts_job(spark, folder):
     )
 
 
+def saved_model(spark, folder):
+    """The scaler and the forest stored with the tables."""
+    scaler = Scaler.from_stats(load(spark, folder, "saved_scaler"))
+    return scaler, IsolationForest.from_named_nodes(load(spark, folder, "saved_forest"), scaler.features)
+
+
+def fleet_health_report_job(spark, folder):
+    """Per engine, its latest scores by the saved model against its earlier ones."""
+    scored = labelled.score(spark, current(spark, folder), *saved_model(spark, folder))
+    return fleet.fleet_health(reliable_checkpoint(scored.select(ENTITY, ORDER, MEASURED, "anomaly_score")))
+
+
+def detect_feature_drift_job(spark, folder):
+    return drift.feature_drift(current(spark, folder, shared=True))
+
+
+def tune_alert_threshold_job(spark, folder):
+    """The threshold learned from train engines, and the share of each class it flags on both sides."""
+    rows = versions.distinct_rows(_fd(spark, folder)).where(F.col("anomaly_score").isNotNull() & ~F.isnan("anomaly_score"))
+    sided = split.assign_split(rows, _sides(spark, folder)).select("split", "fault_label", "anomaly_score")
+    return threshold.tune_threshold(reliable_checkpoint(sided))
+
+
+def normalize_by_regime_job(spark, folder):
+    """Sensors standardised within the operating regime of their row; the regimes are saved."""
+    telemetry = _telemetry26(spark, folder)
+    model = regimes.fit_regimes(telemetry)
+    model.save(spark, output_folder(spark, "regimes"))
+    return model.transform(telemetry).select(ENTITY, ORDER, "regime", *SENSORS)
+
+
 # Pipelines ------------------------------------------------------------------------------------
 
 
 def build_fault_dataset_job(spark, folder):
-    """The labelled dataset from current telemetry; fails, writing nothing, if a check fails."""
+    """The labelled dataset from the complete rows of current telemetry; fails, writing no dataset,
+    if a check fails."""
     return labelled.build_fault_dataset(
         spark, current(spark, folder), _catalog(spark, folder), output_folder(spark, "fault_dataset")
     )
@@ -541,6 +574,11 @@ def read_telemetry_csv_job(spark, folder):
     return rows
 
 
+def load_csv_inferred_job(spark, folder):
+    """Load the CSV exports with types found from their values; report each column."""
+    return inferred_csv.load_inferred(load(spark, folder, "csv_lines"), output_folder(spark, "inferred_csv"))
+
+
 def check_csv_headers_job(spark, folder):
     return csv_export.check_csv_headers(load(spark, folder, "csv_lines"))
 

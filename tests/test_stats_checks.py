@@ -16,18 +16,21 @@ def test_box_example(spark):
     assert (r.lower_whisker, r.upper_whisker, r.outliers) == (1.0, 4.75, 1)
 
 
-def test_exact_quantiles_through_sketch_brackets(spark):
+def test_exact_quantiles_match_numpy(spark):
     rng = random.Random(5)
     vals = {g: [rng.choice([rng.random(), round(rng.random(), 2)]) for _ in range(3000 + 500 * g)] for g in range(3)}
-    df = spark.createDataFrame([(g, v) for g, vs in vals.items() for v in vs], "g int, v double")
+    df = spark.createDataFrame([(g, v) for g, vs in vals.items() for v in vs] + [(None, 2.0)], "g int, v double")
     probs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    # A small group bound and a coarse sketch force the bracketed path.
-    got = exact_quantiles(df, ["g"], "v", probs, accuracy=200, small_group=50).collect()
-    for r in got:
-        want = np.quantile(np.array(vals[r.g]), probs, method="linear")
+    for r in exact_quantiles(df, ["g"], "v", probs).collect():
+        want = np.quantile(np.array(vals.get(r.g, [2.0])), probs, method="linear")
         assert [r[f"q{i}"] for i in range(len(probs))] == pytest.approx(list(want), abs=1e-12)
 
 
+def test_a_million_equal_values_meet_as_one_count(spark):
+    df = spark.range(1_000_001).select(F.lit(1).alias("g"), F.when(F.col("id") < 10, -1.0).otherwise(5.0).alias("v"))
+    assert tuple(exact_quantiles(df, ["g"], "v", [0.0, 0.5, 1.0]).first()) == (1, 1_000_001, -1.0, 5.0, 5.0)
+
+
 def test_auc_matches_brute_force(spark):
     rng = random.Random(9)
     rows = [(lab, round(rng.gauss(lab * 0.3, 1), 1)) for lab in (0, 1, 2) for _ in range(300)]
