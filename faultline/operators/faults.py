@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.draws import DEFAULT_SEED, normal, unit_draw
+from faultline.functions.frames import NULLS, for_pandas, from_pandas, returned
 from faultline.functions.values import clip_to_band, is_missing
 from faultline.operators.joins import join_on
 from faultline.operators.sampling import smallest_k
@@ -363,38 +364,33 @@ def apply_custom_fault(
     fault_func: Callable[[pd.DataFrame], tuple[pd.DataFrame, str]],
     label: int,
     fault_type: str,
-    entity: str = ENTITY,
-    order: str = ORDER,
+    statistics: tuple[str, ...] = (),
+    piece: int = 20_000,
 ) -> DataFrame:
-    """Run a user's per-engine pandas function over every engine and tag its output.
+    """Run a user's pandas function over every engine's series and tag its output.
 
-    ``fault_func`` receives one engine's rows sorted by ``order`` and returns the changed frame
-    (same columns) and the pipe-joined target text. This is a grouped map (``applyInPandas``):
-    each engine is one pandas frame, so it suits functions that need a whole series; built-in
-    faults use column expressions instead and never gather an engine.
+    ``fault_func`` receives up to ``piece`` successive rows of one engine, sorted by cycle, and returns
+    the changed frame and the pipe-joined target text. So that it need not see the whole series, each
+    row carries position (from 0), n (the series' length) and, for each column in ``statistics``,
+    mean_<column> and std_<column> over the engine's non-missing values. Long engines are spread over
+    many tasks. Missing cells that the function leaves alone stay what they were, null or NaN.
     """
     from pyspark.sql import types as T
 
-    schema = T.StructType(
-        df.schema.fields
-        + [
-            T.StructField("fault_label", T.IntegerType()),
-            T.StructField("fault_type", T.StringType()),
-            T.StructField("fault_target", T.StringType()),
-        ]
-    )
-    cols = list(df.columns)
+    columns = list(df.columns)
+    tags = "fault_label int, fault_type string, fault_target string"
+    rows = series_context(df, list(statistics), ENTITY, ORDER, "position", "n")
+    rows = rows.withColumnsRenamed({k: v for c in statistics for k, v in ((mu_col(c), f"mean_{c}"), (sd_col(c), f"std_{c}"))})
+    rows = for_pandas(rows.withColumn("__piece", F.floor(F.col("position") / piece)), columns)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        changed, target = fault_func(pdf.copy())
-        changed = changed[cols].copy()
-        changed["fault_label"] = label
-        changed["fault_type"] = fault_type
-        changed["fault_target"] = target
-        return changed
-
-    return df.groupBy(entity).applyInPandas(run, schema)
+        pdf = pdf.sort_values(ORDER, kind="stable").reset_index(drop=True)
+        changed, target = fault_func(pdf.drop(columns=["__piece", NULLS]))
+        return changed[columns].assign(**{NULLS: pdf[NULLS].reindex(changed.index), "fault_label": label, "fault_type": fault_type, "fault_target": target})
+
+    schema = T.StructType([*returned(rows.select(*columns, NULLS)), *T.StructType.fromDDL(tags)])
+    unknown = (F.shiftright(NULLS, columns.index(ENTITY)) % 2).alias("__unknown")
+    return from_pandas(rows.groupBy(ENTITY, unknown, "__piece").applyInPandas(run, schema), df.schema, columns)
 
 
 def fault_effects(labelled: DataFrame, targets, label: str = "fault_label") -> DataFrame:

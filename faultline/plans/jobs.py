@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import checks, drift, faults, fleet, profile, regimes, scaling, series, split, threshold, versions
+from faultline.operators import checks, classifier, drift, faults, fleet, profile, regimes, scaling, series, split, threshold, versions
 from faultline.operators.forest import IsolationForest, complete_rows, fit_forest
 from faultline.operators.scaling import Scaler
 from faultline.operators.spacing import accept_spaced
@@ -206,18 +206,14 @@ def fault_effect_summary_job(spark, folder):
 
 
 def apply_custom_fault_job(spark, folder):
-    """A user-style per-engine pandas fault: sensor_15 frozen at its first reading from the
-    middle of each series on (a stuck-sensor fault), run as a grouped map and tagged."""
-    return faults.apply_custom_fault(_telemetry26(spark, folder), freeze_from_middle, 6, "stuck_sensor")
+    """A user-style pandas fault: a stuck sensor_15 from the middle of each series on."""
+    return faults.apply_custom_fault(_telemetry26(spark, folder), stick_from_middle, 6, "stuck_sensor", ("sensor_15",))
 
 
-def freeze_from_middle(pdf):
-    """Stuck sensor: from the middle of the series on, sensor_15 repeats its reading there."""
-    out = pdf.copy()
-    mid = len(out) // 2
-    if len(out):
-        out.loc[mid:, "sensor_15"] = out["sensor_15"].iloc[mid]
-    return out, "sensor_15"
+def stick_from_middle(pdf):
+    """From the middle of the series on, sensor_15 reads the engine's mean."""
+    late = pdf["position"] >= pdf["n"] // 2
+    return pdf.assign(sensor_15=pdf["sensor_15"].mask(late, pdf["mean_sensor_15"])), "sensor_15"
 
 
 # Split ----------------------------------------------------------------------------------------
@@ -517,6 +513,21 @@ def tune_alert_threshold_job(spark, folder):
     return threshold.tune_threshold(reliable_checkpoint(sided))
 
 
+def train_fault_classifier_job(spark, folder):
+    """Learn the fault classes from train engines, save the model, and predict all rows of test engines."""
+    rows = versions.distinct_rows(_fd(spark, folder))
+    sided = reliable_checkpoint(split.assign_split(rows, _sides(spark, folder)))
+    out = output_folder(spark, "fault_classifier")
+    classifier.save(spark, *classifier.fit_classifier(sided.where("split = 'train'")), f"{out}/model")
+    found = classifier.classify(sided.where("split = 'test'"), *classifier.load(spark, f"{out}/model"))
+    found = reliable_checkpoint(found)
+    confusion = found.groupBy("fault_label", "predicted_label").agg(F.count(F.lit(1)).alias("rows"))
+    confusion.coalesce(1).write.mode("overwrite").parquet(f"{out}/confusion")
+    for row in spark.read.parquet(f"{out}/confusion").orderBy("fault_label", "predicted_label").collect():
+        log.info("class %s predicted as %s: %d test rows", *row)
+    return found
+
+
 def normalize_by_regime_job(spark, folder):
     """Sensors standardised within the operating regime of their row; the regimes are saved."""
     telemetry = _telemetry26(spark, folder)

@@ -18,9 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-#: Up to how many tasks, and files, one batch is dealt over.
-FILES_PER_BATCH = 16
-
 
 @dataclass
 class KeyedTable:
@@ -53,9 +50,8 @@ class KeyedTable:
         Each batch is resolved on its own and written to its own folder (dynamic partition
         overwrite), which is the same as applying them one by one.
         """
-        keys = list(self.keys)
-        part = F.pmod(F.hash(*keys), F.lit(FILES_PER_BATCH))
-        resolved = self._resolve_per(rows, batch_col, keys).repartition("batch", part)
+        # Adaptive execution splits a large batch over several files and gives a small one a single file.
+        resolved = self._resolve_per(rows, batch_col, list(self.keys)).hint("rebalance", "batch")
         (
             resolved.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -7,6 +7,7 @@ a checkpoint folder and can be stopped and restarted at any point:
   a replayed batch rewrites the folder of its own batch id, so it is applied once;
 - aggregates that Spark keeps as streaming state (latest row per engine, counts per receipt
   day) run as streaming aggregations in update mode, and their updates are merged the same way;
+- first arrivals and window totals are decided against keyed state of their own;
 - scores go to the parquet file sink, whose commit log makes the output exactly-once.
 
 ``run`` drives a query over everything available (``availableNow``) and waits for it; a
@@ -15,10 +16,16 @@ long-running deployment starts the same query with a processing-time trigger ins
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from faultline.functions.frames import NULLS, for_pandas, from_pandas, returned
 from faultline.functions.values import is_missing, utc_day
 from faultline.operators.forest import IsolationForest
 from faultline.operators.scaling import Scaler
@@ -26,6 +33,9 @@ from faultline.schema import ENTITY, FEATURES, FEED_COLUMNS, FEED_SCHEMA, MEASUR
 from faultline.sources.keyed_table import KeyedTable
 
 LATE_AFTER_SECONDS = 6 * 3600
+#: Cycles of an engine whose arrival is remembered together.
+SEEN_CYCLES = 4_096
+WINDOW_SENSORS = ("sensor_2", "sensor_9")
 
 
 def telemetry_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,17 +69,32 @@ def ingest_latest(stream: DataFrame, target: str, checkpoint: str, available_now
     return table
 
 
-def dedupe_first(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> KeyedTable:
-    """Keep the first arrival of each (engine_id, cycle); later copies and corrections drop.
+def _keep_new(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first arrival of each cycle not seen before; the state has one bit for each cycle."""
+    seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(SEEN_CYCLES, np.uint8)
+    rows = pd.concat(frames).sort_values(RECEIVED, kind="stable").drop_duplicates(ORDER)
+    place = rows[ORDER].to_numpy() % SEEN_CYCLES
+    new = seen[place] == 0
+    seen[place] = 1
+    state.update((np.packbits(seen).tobytes(),))
+    yield rows[new].drop(columns=["unknown", "block"])
+
+
+def dedupe_first(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> str:
+    """Write the first arrival of each (engine_id, cycle) to the parquet folder ``target``, once.
 
-    The seen keys are the state: a table keyed by (engine_id, cycle) holding the earliest
-    receipt, so each key appears once however often it is re-sent.
+    The keys seen are streaming state: a bit for each cycle, SEEN_CYCLES of them together, so a
+    long engine is spread over many tasks. Later copies, re-sends and corrections are dropped.
     """
-    table = KeyedTable(stream.sparkSession, target, (ENTITY, ORDER), (RECEIVED,), keep="first")
-    q = _start(stream.select(*FEED_COLUMNS).writeStream.foreachBatch(lambda b, i: table.merge(b, i)), checkpoint, available_now)
+    rows = for_pandas(stream.select(*FEED_COLUMNS), FEED_COLUMNS)
+    unknown = F.shiftright(NULLS, FEED_COLUMNS.index(ENTITY)) % 2
+    keyed = rows.withColumns({"unknown": unknown, "block": F.floor(F.col(ORDER) / SEEN_CYCLES)})
+    first = keyed.groupBy(ENTITY, "unknown", "block").applyInPandasWithState(_keep_new, returned(rows), "seen binary", "append", GroupStateTimeout.NoTimeout)
+    writer = from_pandas(first, FEED_SCHEMA, FEED_COLUMNS).writeStream.format("parquet").option("path", target).outputMode("append")
+    q = _start(writer, checkpoint, available_now)
     if available_now:
         run(q)
-    return table
+    return target
 
 
 def engine_latest(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> KeyedTable:
@@ -94,15 +119,47 @@ def _on_time(df: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> F.Column:
     return delay <= F.lit(late_after * 1_000_000)
 
 
-def on_time_first(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> KeyedTable:
-    """State for the hourly window statistics: the first on-time arrival of each engine cycle.
+def _window_totals(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A window's totals after some more readings; the state holds its engines, counts and sums."""
+    known, *sums = state.get if state.exists else (b"", 0, 0.0, 0, 0.0, 0)
+    rows = pd.concat(frames)
+    engines = np.unique(np.concatenate([np.frombuffer(known, "<i8").reshape(-1, 2), rows[["unknown", ENTITY]].to_numpy("<i8")]), axis=0)
+    sums[0] += len(rows)
+    for i, c in enumerate(WINDOW_SENSORS):
+        sums[1 + 2 * i] += float(rows[c].sum())
+        sums[2 + 2 * i] += int(rows[c].count())
+    state.update((engines.astype("<i8").tobytes(), *sums))
+    yield pd.DataFrame([[key[0], sums[0], len(engines), *sums[1:]]], columns=["hour", "readings", "engines", "sum_2", "n_2", "sum_9", "n_9"])
+
+
+def hourly_window_stats(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> KeyedTable:
+    """Per UTC hour of measurement: readings, engines, mean sensor_2 and sensor_9 of on-time readings.
 
-    Rows arriving more than six hours after measurement are dropped before the state.
+    Rows arriving more than six hours after measurement are dropped. The first arrivals of the others
+    go to ``<target>/first`` and from there, as a second stream, into the windows' totals, which are
+    streaming state; each micro-batch upserts the windows that it changed.
     """
-    table = KeyedTable(stream.sparkSession, target, (ENTITY, ORDER), (RECEIVED,), keep="first")
-    cols = [ENTITY, ORDER, MEASURED, RECEIVED, "sensor_2", "sensor_9"]
-    src = stream.where(_on_time(stream)).select(*cols)
-    q = _start(src.writeStream.foreachBatch(lambda b, i: table.merge(b, i)), checkpoint, available_now)
+    spark = stream.sparkSession
+    first = dedupe_first(stream.where(_on_time(stream)), f"{target}/first", f"{checkpoint}/first", available_now)
+    hour = F.floor(F.unix_micros(MEASURED) / 3_600_000_000)
+    sensors = [F.coalesce(_present(c), F.lit(float("nan"))).alias(c) for c in WINDOW_SENSORS]
+    unknown = F.col(ENTITY).isNull().cast("bigint").alias("unknown")
+    rows = telemetry_stream(spark, first).select(hour.alias("hour"), unknown, F.coalesce(ENTITY, F.lit(0)).alias(ENTITY), *sensors)
+    out = "hour bigint, readings bigint, engines bigint, sum_2 double, n_2 bigint, sum_9 double, n_9 bigint"
+    held = "engines binary, readings bigint, sum_2 double, n_2 bigint, sum_9 double, n_9 bigint"
+    totals = rows.groupBy("hour").applyInPandasWithState(_window_totals, out, held, "update", GroupStateTimeout.NoTimeout)
+    start = F.col("hour") * 3_600_000_000
+    windows = totals.select(
+        F.timestamp_micros(start).alias("window_start"),
+        F.timestamp_micros(start + 3_600_000_000).alias("window_end"),
+        "readings",
+        "engines",
+        F.try_divide("sum_2", "n_2").alias("mean_sensor_2"),
+        F.try_divide("sum_9", "n_9").alias("mean_sensor_9"),
+    )
+    table = KeyedTable(spark, f"{target}/windows", ("window_start",), ("__batch",))
+    writer = windows.writeStream.outputMode("update").foreachBatch(lambda b, i: table.merge(b.withColumn("__batch", F.lit(i).cast("bigint")), i))
+    q = _start(writer, f"{checkpoint}/windows", available_now)
     if available_now:
         run(q)
     return table
@@ -112,24 +169,6 @@ def _present(c: str) -> F.Column:
     return F.when(~is_missing(c), F.col(c))
 
 
-def hourly_window_stats(state: DataFrame) -> DataFrame:
-    """Per UTC hour of measurement: readings, engines, mean sensor_2 and sensor_9."""
-    g = state.groupBy(F.window(MEASURED, "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("readings"),
-        F.count_distinct(F.coalesce(F.col(ENTITY).cast("string"), F.lit(""))).cast("bigint").alias("__e"),
-        F.avg(_present("sensor_2")).alias("mean_sensor_2"),
-        F.avg(_present("sensor_9")).alias("mean_sensor_9"),
-    )
-    return g.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "readings",
-        F.col("__e").alias("engines"),
-        "mean_sensor_2",
-        "mean_sensor_9",
-    )
-
-
 def quality_counts(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> KeyedTable:
     """Running counts per UTC receipt day: rows, rows with a missing feature, rows without an
     engine id, and late rows. The counts are streaming state; updates are upserted per day."""

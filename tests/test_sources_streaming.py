@@ -128,10 +128,17 @@ def test_stream_ingest_resumes_from_checkpoint(spark):
     assert table.read().count() == 3
 
 
-def test_stream_dedupe_keeps_first_arrival(spark):
-    src = fresh(spark, "landing")
-    feed_rows(spark, [(1, 1, 1, 0, 1.0), (1, 1, 1, 5, 2.0)]).coalesce(1).write.parquet(f"{src}/p=0")
-    feed_rows(spark, [(1, 1, 2, 0, 3.0), (1, 2, 2, 0, 4.0)]).coalesce(1).write.parquet(f"{src}/p=1")
-    t = st.dedupe_first(st.telemetry_stream(spark, f"{src}/*", 1), fresh(spark, "t"), fresh(spark, "c"))
-    got = {(r.engine_id, r.cycle): r.sensor_1 for r in t.read(FEED_COLUMNS).collect()}
-    assert got == {(1, 1): 1.0, (1, 2): 4.0}
+def test_stream_dedupe_writes_each_key_once(spark):
+    src, target, state = (fresh(spark, name) for name in ("landing", "t", "c"))
+    nan = float("nan")
+    batches = [
+        [(1, 1, 1, 5, 2.0), (1, 1, 1, 0, 1.0), (None, 1, 1, 0, None)],
+        [(1, 1, 2, 0, 3.0), (1, 2, 2, 0, nan), (0, 1, 2, 0, 5.0), (None, 1, 2, 0, 6.0)],
+        [(1, 5000, 3, 0, 7.0), (1, 2, 3, 0, 8.0), (1, -1, 3, 0, 9.0)],
+    ]
+    for i, rows in enumerate(batches):
+        feed_rows(spark, rows).coalesce(1).write.parquet(f"{src}/p={i}")
+        st.dedupe_first(st.telemetry_stream(spark, f"{src}/*", 1), target, state)
+    rows = spark.read.parquet(target).collect()
+    got = sorted((str(r.engine_id), r.cycle, str(r.sensor_1), r.received_at.day) for r in rows)
+    assert got == sorted([("1", 1, "1.0", 1), ("None", 1, "None", 1), ("1", 2, "nan", 2), ("0", 1, "5.0", 2), ("1", 5000, "7.0", 3), ("1", -1, "9.0", 3)])
