@@ -149,9 +149,14 @@ def prepared(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     full = np.flatnonzero(np.diff(bounds))
     word = hashes(plain(words))[codes]
     run = mixed(sum(np.roll(word, -k) * np.uint64(2 * k + 3) for k in range(5)))
-    for seed in range(4):
-        marks[full, seed] = np.minimum.reduceat(mixed(run + np.uint64(seed)), bounds[:-1][full])
     sizes = np.diff(bounds)
+    cut = np.arange(len(codes)) + 5 > np.repeat(bounds[1:], sizes)
+    short = np.repeat(sizes < 5, sizes)
+    run[short] = word[short]
+    for seed in range(4):
+        drawn = mixed(run + np.uint64(seed))
+        drawn[cut & ~short] = np.uint64(2**64 - 1)
+        marks[full, seed] = np.minimum.reduceat(drawn, bounds[:-1][full])
     chain = (np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)) // CHAIN
     chains = np.repeat(-(-sizes // CHAIN), sizes)
     turn = -(-chain * SPREAD // chains)
@@ -231,7 +236,8 @@ def _gradient(model: ToxicityModel, found: np.ndarray, truth: np.ndarray, row: n
 def fit_on(sample: DataFrame) -> ToxicityModel:
     """Fit to a bounded sample with the columns text and label.
 
-    Texts become features where they are; of each, up to SPREAD * CHAIN words' features travel.
+    Texts become features where they are; up to SPREAD * CHAIN words' features of each go to one
+    task, which fits the model. Only the model's weights come back.
     """
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,13 +247,21 @@ def fit_on(sample: DataFrame) -> ToxicityModel:
             four = pa.ListArray.from_arrays(pa.array(np.arange(0, marks.size + 1, 4, dtype=np.int32)), pa.array(marks.ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column(1), lists, four], ["label", "features", "marks"])
 
-    kind = "label int, features array<int>, marks array<bigint>"
-    rows = sample.select("text", "label").mapInArrow(prepare, kind).toArrow()
-    lists = rows.column("features").combine_chunks()
-    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)) // 5]).astype(np.int64)
-    flat = lambda x: x.flatten().to_numpy(zero_copy_only=False)
-    marks = flat(rows.column("marks").combine_chunks()).view(np.uint64).reshape(-1, 4)
-    return fit(bounds, flat(lists).reshape(-1, 5), marks, rows.column("label").to_numpy())
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            words = [x.values.to_numpy() for x in batch.column(1)]
+            rows.extend(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), words))
+        rows.sort(key=lambda r: (r[0], r[1], len(r[2]), r[2].tobytes()))
+        sizes = [len(r[2]) // 5 for r in rows]
+        found = np.concatenate([np.zeros(0, np.int32), *(r[2] for r in rows)]).reshape(-1, 5)
+        marks = np.array([r[1] for r in rows], np.int64).reshape(-1, 4).view(np.uint64)
+        model = fit(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), found, marks, np.array([r[0] for r in rows], np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in astuple(model)], ["weights", "steps", "line"])
+
+    rows = sample.select("text", "label").mapInArrow(prepare, "label int, features array<int>, marks array<bigint>")
+    model = rows.repartition(1).mapInArrow(learn, "weights binary, steps binary, line binary").first()
+    return ToxicityModel(*(np.frombuffer(x, np.float64) for x in model))
 
 
 def _passages(text: str, chance: np.ndarray) -> list[dict]:
