@@ -9,15 +9,17 @@ unset, under the shared checkpoint directory.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import checks, classifier, drift, faults, fleet, profile, regimes, scaling, series, split, threshold, versions
+from faultline.operators import active, checks, classifier, drift, faults, features, fleet, gaps, profile, regimes, scaling, series, shifts, split, threshold, versions
 from faultline.operators.forest import IsolationForest, complete_rows, fit_forest
 from faultline.operators.scaling import Scaler
 from faultline.operators.spacing import accept_spaced
 from faultline.plans import labelled
+from faultline.plans.refresh import LabelledStore
 from faultline.plans.tables import current, load, output_folder
 from faultline.schema import (
     ENTITY,
@@ -536,9 +538,54 @@ def normalize_by_regime_job(spark, folder):
     return model.transform(telemetry).select(ENTITY, ORDER, "regime", *SENSORS)
 
 
+def fill_missing_readings_job(spark, folder):
+    """Current telemetry with missing readings filled from neighbours in the same regime, written as a table."""
+    telemetry = _telemetry26(spark, folder)
+    out = output_folder(spark, "filled_telemetry")
+    gaps.fill_missing(telemetry, regimes.fit_regimes(telemetry).regime(telemetry)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def date_level_shifts_job(spark, folder):
+    """For each engine and sensor, when its level within the regime shifted, and how far."""
+    telemetry = _telemetry26(spark, folder)
+    return shifts.level_shifts(regimes.fit_regimes(telemetry).transform(telemetry))
+
+
+def label_active_faults_job(spark, folder):
+    """The labelled dataset with the label that each row's readings bear out, written as a table."""
+    out = output_folder(spark, "active_faults")
+    active.active_labels(versions.distinct_rows(_fd(spark, folder)), _catalog(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def engineer_features_job(spark, folder):
+    """Features of train and test rows in a table each, and the statistics to make them for new readings."""
+    rows = versions.distinct_rows(_fd(spark, folder))
+    sided = reliable_checkpoint(split.assign_split(rows, _sides(spark, folder)))
+    model = features.fit_levels(sided)
+    out = output_folder(spark, "features")
+    model.save(spark, f"{out}/model")
+    found = reliable_checkpoint(features.level_features(sided, model))
+    for side in ("train", "test"):
+        found.where(F.col("split") == side).write.mode("overwrite").parquet(f"{out}/{side}")
+    return spark.read.parquet(f"{out}/train", f"{out}/test")
+
+
 # Pipelines ------------------------------------------------------------------------------------
 
 
+def refresh_fault_dataset_job(spark, folder, first_until: str = "2026-06-01 00:00:00"):
+    """The labelled dataset built from telemetry received before ``first_until`` (UTC) and then brought
+    up to date with all of it, scored by the stored model."""
+    feed = load(spark, folder, "telemetry")
+    store = LabelledStore(spark, output_folder(spark, "refreshed_dataset"))
+    until = int(datetime.fromisoformat(first_until).replace(tzinfo=timezone.utc).timestamp())
+    for part in (feed.where(F.col("received_at") < F.timestamp_seconds(F.lit(until))), feed):
+        store.refresh(versions.current_telemetry(part), _catalog(spark, folder), saved_model(spark, folder))
+    return store.read()
+
+
 def build_fault_dataset_job(spark, folder):
     """The labelled dataset from the complete rows of current telemetry; fails, writing no dataset,
     if a check fails."""
