@@ -7,7 +7,8 @@ before it is scored, or each target document would be near the target by its rar
 
 The counts grow with the corpus, so no task holds all of them. Documents are dealt into slices, and
 terms (words and pairs of words) by their hash into ranges. Each slice sends its distinct terms and
-counts to the ranges, which add them up and send the sums back to the slices that asked.
+counts to the ranges, which add them up and send the sums back to the slices that asked. A slice
+sends a row only to ranges that hold some of its terms, so there are never more rows than terms.
 """
 
 from __future__ import annotations
@@ -19,16 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.words import coded_words, hashes, mixed, plain
+from faultline.session import work_folder
 
 #: Bytes of text in a slice, on average.
 SLICE = 8_000_000
 #: Ranges of terms at least, and slices for each range in large corpora.
 RANGES, SLICES_A_RANGE = 256, 4
-#: How many words seen after a word weigh as much as the frequency of single words.
-PRIOR = 5.0
+#: How many words seen after a word weigh as much as the frequency of single words. Of 0.5 to 5,000, this
+#: value predicts unseen documents of mixed prose best.
+PRIOR = 500.0
 #: Stands before the first word of a text and after the last.
 _EDGE = np.uint64(1)
 _COUNTS = "slice bigint, kind int, range int, terms binary, n binary, n_target binary"
+_TOTALS = ["distinct", "total", "total_target"]
 _SUMS = "slice bigint, kind int, range int, distinct bigint, total bigint, total_target bigint, n binary, n_target binary"
 
 
@@ -64,25 +68,24 @@ def _unpacked(blob: bytes) -> np.ndarray:
 
 
 def _numbers(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([_unpacked(blob) for blob in column.to_pylist()]).astype(np.int64)
+    return np.concatenate([np.zeros(0, np.uint64), *(_unpacked(blob) for blob in column.to_pylist())]).astype(np.int64)
 
 
 def _count(docs: pa.Table, target: pa.Table, number: int, ranges: int) -> pa.Table:
-    """The distinct terms of a slice with their counts, one row for each kind and range."""
+    """The distinct terms of a slice with their counts, one row for each kind and range that has any."""
     sizes, _, kinds = _terms(docs["text"])
     chosen = np.repeat(_is_target(docs, target), sizes + 1)
-    edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)
     rows = []
     for kind, terms in enumerate(kinds):
         known, at = np.unique(terms, return_inverse=True)
         counts = [np.bincount(some, minlength=len(known)) for some in (at, at[chosen])]
-        cuts = [0, *np.searchsorted(known, edges).tolist(), len(known)]
-        for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        of, starts = np.unique(known // np.uint64(2**64 // ranges + 1), return_index=True)
+        for r, a, b in zip(of.tolist(), starts, [*starts[1:], len(known)]):
             steps = np.diff(known[a:b], prepend=np.uint64(0))
             rows.append((number, kind, r, *(_packed(x) for x in (steps, counts[0][a:b], counts[1][a:b]))))
     types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
     names = ["slice", "kind", "range", "terms", "n", "n_target"]
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    return pa.table([pa.array([row[i] for row in rows], t) for i, t in enumerate(types)], names)
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
@@ -96,13 +99,16 @@ def _add_up(rows: pa.Table) -> pa.Table:
         columns.append(pa.array([_packed(x) for x in np.split(sums[at], cuts)], pa.binary()))
         totals.append(int(sums.sum()))
     same = [pa.array(np.full(rows.num_rows, x, np.int64)) for x in (len(known), *totals)]
-    names = ["slice", "kind", "range", "distinct", "total", "total_target", "n", "n_target"]
+    names = ["slice", "kind", "range", *_TOTALS, "n", "n_target"]
     return pa.table([rows["slice"], rows["kind"], rows["range"], *same, *columns], names)
 
 
-def _mean_losses(texts: pa.ChunkedArray, target: np.ndarray, sums: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+def _mean_losses(
+    texts: pa.ChunkedArray, target: np.ndarray, sums: pa.Table, totals: tuple[int, int, int]
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """How many words each text has, and its mean loss per word under the target model and under
-    that of all documents."""
+    that of all documents. ``totals`` holds the distinct words of all documents, all words, and
+    those of target documents."""
     sizes, before, kinds = _terms(texts)
     doc = np.repeat(np.arange(len(sizes)), sizes + 1)
     sums = sums.sort_by([("kind", "ascending"), ("range", "ascending")])
@@ -114,8 +120,7 @@ def _mean_losses(texts: pa.ChunkedArray, target: np.ndarray, sums: pa.Table) ->
         own = times[place]
         found["n"].append(_numbers(part["n"])[at] - own)
         found["n_target"].append(_numbers(part["n_target"])[at] - own * target[doc])
-    words = sums.filter(pc.equal(sums["kind"], 0))
-    distinct, total, total_target = (pc.sum(words[c]).as_py() for c in ("distinct", "total", "total_target"))
+    distinct, total, total_target = totals
     rest = total - sizes - 1
     rest_target = total_target - (sizes + 1) * target
     none = rest_target == 0
@@ -153,14 +158,18 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     def rate(texts: pa.Table, others: pa.Table) -> pa.Table:
         sums = others.filter(pc.is_valid(others["kind"]))
-        sizes, means = _mean_losses(texts["text"], _is_target(texts, others), sums)
+        sizes, means = _mean_losses(texts["text"], _is_target(texts, others), sums, totals)
         none = sizes == 0
         columns = [texts["doc_id"], pa.array(sizes), *(pa.array(m, mask=none) for m in means), pa.array(means[0] - means[1])]
         return pa.table(columns, ["doc_id", "n_words", "target_loss", "corpus_loss", "score"])
 
     texts = dealt.groupBy("slice")
     counts = texts.cogroup(target.groupBy("slice")).applyInArrow(count, _COUNTS)
-    sums = counts.groupBy("kind", "range").applyInArrow(_add_up, _SUMS)
-    others = sums.unionByName(target, allowMissingColumns=True)
+    stored = f"{work_folder(docs.sparkSession, 'language_models')}/sums"
+    counts.groupBy("kind", "range").applyInArrow(_add_up, _SUMS).write.parquet(stored)
+    sums = docs.sparkSession.read.parquet(stored)
+    by_range = sums.filter("kind = 0").groupBy("range").agg(*(F.first(c).alias(c) for c in _TOTALS))
+    totals = tuple(n or 0 for n in by_range.agg(*(F.sum(c) for c in _TOTALS)).first())
+    others = sums.drop(*_TOTALS).unionByName(target, allowMissingColumns=True)
     result = f"doc_id {doc_id}, n_words bigint, target_loss double, corpus_loss double, score double"
     return texts.cogroup(others.groupBy("slice")).applyInArrow(rate, result)
