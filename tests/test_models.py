@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.operators.forest import complete_rows, fit_forest, path_correction
+from faultline.operators.forest import complete_rows, fit_forest, path_correction, tree_samples
 from faultline.operators.scaling import Scaler, fit_scaler
 
 
@@ -71,3 +71,14 @@ def test_saved_model_scores_the_same(spark):
     a = [r.s for r in scaler.transform(df).select(model.score_column(spark, ["a", "b"]).alias("s")).collect()]
     b = [r.s for r in s2.transform(df).select(m2.score_column(spark, ["a", "b"]).alias("s")).collect()]
     assert a == b
+
+
+def test_trees_of_a_small_table_grow_on_different_samples(spark):
+    pool = frame(spark, [(i, -i) for i in range(13)]).withColumn("__u", F.rand(3))
+    rows = tree_samples(pool, ["engine_id", "cycle"], trees=40, sample_size=4).collect()
+    samples = {}
+    for r in rows:
+        samples.setdefault(r.tree, []).append(r.engine_id)
+    assert sorted(samples) == list(range(40))
+    assert all(len(s) == len(set(s)) == 4 for s in samples.values())
+    assert len({frozenset(s) for s in samples.values()}) > 30

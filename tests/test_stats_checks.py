@@ -35,7 +35,7 @@ def test_auc_matches_brute_force(spark):
     rng = random.Random(9)
     rows = [(lab, round(rng.gauss(lab * 0.3, 1), 1)) for lab in (0, 1, 2) for _ in range(300)]
     df = spark.createDataFrame(rows, "label int, v double")
-    got = {r.label: r.auc for r in auc_against(df, "label", "v", 0, buckets=8).where("label > 0").collect()}
+    got = {r.label: r.auc for r in auc_against(df, "label", "v", 0).where("label > 0").collect()}
     h = [v for lab, v in rows if lab == 0]
     for lab in (1, 2):
         f = [v for la, v in rows if la == lab]
