@@ -74,6 +74,16 @@ class KeyedTable:
         cols = columns or [c for c in raw.columns if c != "batch"]
         return self._resolve(raw.select(*cols))
 
+    def compact_into(self, path: str) -> KeyedTable:
+        """Write the current table as one batch to a new folder and return the table kept there.
+
+        Later reads resolve that batch and the ones applied since, not the whole past. Versions are
+        kept, so batches that arrive late or again still resolve as before. The old folder stays
+        as it is. Stop writers before, and let them go on with the new folder.
+        """
+        self.read().write.parquet(f"{path}/batch=compacted")
+        return KeyedTable(self.spark, path, self.keys, self.version, self.keep)
+
     def exists(self) -> bool:
         try:
             self.spark.read.parquet(self.path).limit(0).collect()

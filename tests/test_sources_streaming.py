@@ -108,6 +108,25 @@ def test_keyed_table_merge_is_idempotent_and_order_free(spark):
     assert got == {(1, 1): 9.0, (1, 2): 3.0, (None, 1): 2.0}
 
 
+@pytest.mark.parametrize("keep", ["last", "first"])
+def test_compacted_table_resolves_later_and_repeated_batches(spark, keep):
+    batches = [
+        feed_rows(spark, [(1, 1, 2, 0, 1.0), (None, 1, 2, 0, 2.0)]),
+        feed_rows(spark, [(1, 1, 3, 0, 9.0), (1, 2, 3, 0, 3.0)]),
+        feed_rows(spark, [(1, 1, 1, 0, 5.0), (1, 2, 4, 0, 7.0), (3, 1, 4, 0, 8.0)]),
+    ]
+    whole = KeyedTable(spark, fresh(spark, "kt"), ("engine_id", "cycle"), ("received_at",), keep)
+    for i, batch in enumerate(batches[:2]):
+        whole.merge(batch, i)
+    rows = lambda table: sorted(map(str, table.read(FEED_COLUMNS).collect()))
+    compacted = whole.compact_into(fresh(spark, "kt"))
+    assert rows(compacted) == rows(whole)
+    for i in (2, 1):
+        whole.merge(batches[i], i)
+        compacted.merge(batches[i], i)
+    assert rows(compacted) == rows(whole)
+
+
 def test_stream_ingest_resumes_from_checkpoint(spark):
     src = fresh(spark, "landing")
     target, ckpt = fresh(spark, "target"), fresh(spark, "ckpt")
