@@ -17,17 +17,18 @@ def with_place(
 
     ``order`` (few different values, not null) decides first, then a hash of ``ties``, then
     ``ties``. A row that equals another in all of these takes either's place. ``group`` may not
-    be null. The rows are dealt out once, whatever columns they carry.
+    be null. The rows are dealt out once, whatever columns they carry; all but ``_place`` stay.
     """
-    keys = ["_group", "_order", "_bucket"]
-    rows = df.withColumns(
-        {"_group": group, "_order": order if order is not None else F.lit(0), "_bucket": F.pmod(F.xxhash64(*ties), F.lit(buckets))}
-    )
+    taken = {c.lower() for c in df.columns}
+    mark = next(m for m in ("_" * i for i in range(1, len(taken) + 2)) if not any(c.startswith(f"{m}by_") for c in taken))
+    keys = of, first, bucket = [f"{mark}by_{name}" for name in ("group", "order", "bucket")]
+    start = f"{mark}by_start"
+    rows = df.withColumns({of: group, first: order if order is not None else F.lit(0), bucket: F.pmod(F.xxhash64(*ties), F.lit(buckets))})
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     earlier = lambda *by: Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)
-    totals = counts.groupBy("_group", "_order").agg(F.sum("_n").alias("_all"))
-    totals = totals.select("_group", "_order", F.coalesce(F.sum("_all").over(earlier("_group", "_order")), F.lit(0)).alias("_below"))
+    totals = counts.groupBy(of, first).agg(F.sum("_n").alias("_all"))
+    totals = totals.select(of, first, F.coalesce(F.sum("_all").over(earlier(of, first)), F.lit(0)).alias("_below"))
     starts = counts.select(*keys, F.coalesce(F.sum("_n").over(earlier(*keys)), F.lit(0)).alias("_lower"))
-    starts = starts.join(totals, ["_group", "_order"]).select(*keys, (F.col("_below") + F.col("_lower")).alias("_start"))
+    starts = starts.join(totals, [of, first]).select(*keys, (F.col("_below") + F.col("_lower")).alias(start))
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*ties))
-    return rows.join(starts, keys).withColumn("_place", F.col("_start") + number - 1).drop(*keys, "_start")
+    return rows.join(starts, list(keys)).withColumn("_place", F.col(start) + number - 1).drop(*keys, start)
