@@ -4,11 +4,10 @@ Runs of five words are weighted by how few documents have them, and consistent w
 draws a few from each document so that two documents draw the same one as often as their weighted
 Jaccard similarity says. Documents that agree on all draws of a band are compared exactly.
 
-Equal texts are compared once. In a band of up to LEADERS + 1 documents every pair is compared; in a
-larger one, each with the one that a hash puts first, which joins most copies of one text. Texts of
-larger bands that still fall into parts, such as documents around one frequent passage, are banded
-again ROUNDS times: FINE_BANDS bands of FINE_DRAWS draws each part texts that are alike by half from
-those alike by four fifths, and comparisons stay in proportion to the texts.
+Equal texts are compared once. In a band of up to LEADERS + 1 documents every pair is compared. In a
+larger one, each is first compared with the one that a hash puts first, which joins most copies of one
+text. Where texts of such a band still fall into parts, every pair between two parts is compared: the
+band is cut into blocks, and a task works out all similarities of two blocks as a product of matrices.
 """
 
 from __future__ import annotations
@@ -29,11 +28,8 @@ RUN = 5
 BANDS = 10
 DRAWS = 4
 LEADERS = 8
-#: For texts of large groups: times they are banded again, bands, draws of each and leaders.
-ROUNDS = 2
-FINE_BANDS = 64
-FINE_DRAWS = 12
-FINE_LEADERS = 16
+#: Texts of a large band that are compared at once with as many others, and runs taken at a time.
+BLOCK = 2048
 #: Numbers that runs are counted under, and the share of documents up to which a run is rare.
 WIDTH = 1 << 18
 RARE = 0.1
@@ -232,27 +228,84 @@ def _parted(members: DataFrame) -> DataFrame:
     return members.join(split.select("band"), "band", "left_semi")
 
 
-def _fine_bands(sets: DataFrame, roots: DataFrame, weights: np.ndarray, turn: int) -> DataFrame:
-    """node, root, weight and longer bands, which other draws make each turn, of the nodes in ``roots``."""
-    shared = sets.sparkSession.sparkContext.broadcast(weights)
-    pick = np.random.default_rng(turn)
-    chosen = [pick.choice(BANDS * DRAWS, FINE_DRAWS, replace=False) for _ in range(FINE_BANDS)]
+def _block_pairs(members: DataFrame, least: float) -> DataFrame:
+    """The members of each band with every pair of blocks that they are compared in: band, low, up, i, j.
 
-    def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 3):
-            numbers = [np.frombuffer(x, "<u4") for x in batch.column(3).to_pylist()]
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in numbers])]).astype(np.int64)
-            drawn = draws(ends, np.concatenate(numbers), shared.value)
-            bands = np.empty((len(drawn), FINE_BANDS), dtype=np.uint64)
-            for i, some in enumerate(chosen):
-                bands[:, i] = i
-                for k in some:
-                    bands[:, i] = mixed(bands[:, i] * np.uint64(31) + drawn[:, k])
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel().view(np.int64)), FINE_BANDS).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], lists], ["node", "root", "weight", "bands"])
-
-    rows = roots.join(sets, "node").select("node", "root", "weight", "runs")
-    return rows.mapInArrow(band, "node bigint, root bigint, weight double, bands array<bigint>")
+    Similar texts have similar weights, so a band is cut by weight into levels such that only texts of the
+    same or of successive levels can be alike, and each level into blocks of about BLOCK texts. ``second``
+    marks the texts of the later block; the pair of a block with itself has none.
+    """
+    step = -np.log(max(least - 0.001, 1e-6))
+    members = members.withColumn("level", F.floor(F.log("weight") / step))
+    blocks = members.groupBy("band", "level").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n"))
+    by = Window.partitionBy("band").orderBy("level")
+    beside = lambda place, way: F.when(place("level").over(by) == F.col("level") + way, place("n").over(by)).otherwise(0)
+    blocks = blocks.select("*", beside(F.lead, 1).alias("above"), beside(F.lag, -1).alias("below"))
+    rows = members.join(blocks, ["band", "level"]).withColumn("own", F.pmod(F.xxhash64("node"), F.col("n")).cast("int"))
+    numbers = lambda n: F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - 1)).otherwise(F.array().cast("array<int>"))
+    pair = lambda low, up, i, j, second: F.struct(low.alias("low"), F.lit(up).alias("up"), i.alias("i"), j.alias("j"), second.alias("second"))
+    own, level = F.col("own"), F.col("level")
+    pairs = F.concat(
+        F.transform(numbers("n"), lambda x: pair(level, False, F.least(own, x), F.greatest(own, x), own > x)),
+        F.transform(numbers("above"), lambda x: pair(level, True, own, x, F.lit(False))),
+        F.transform(numbers("below"), lambda x: pair(level - 1, True, x, own, F.lit(True))),
+    )
+    return rows.select("band", "node", "root", F.inline(pairs))
+
+
+def _common_weight(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weight of the runs that each set of ``left`` has in common with each of ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    found, run = np.unique(np.concatenate(sets), return_inverse=True)
+    place = [np.full(len(sets), -1), np.full(len(sets), -1)]
+    for at, side in zip(place, (left, right)):
+        at[side] = np.arange(len(side))
+    sides = [at[owner] >= 0 for at in place]
+    both = np.logical_and(*[np.bincount(run[some], minlength=len(found)) > 0 for some in sides])
+    if left is right:
+        both &= np.bincount(run, minlength=len(found)) > 1
+    column = np.where(both, np.cumsum(both) - 1, -1)[run]
+    weight = weights[found[both] % WIDTH].astype(np.float64)
+    common = np.zeros((len(left), len(right)))
+    for start in range(0, len(weight), BLOCK):
+        here = (column >= start) & (column < start + BLOCK)
+        has = []
+        for at, some, side in zip(place, sides, (left, right)):
+            cells = here & some
+            has.append(np.zeros((len(side), min(BLOCK, len(weight) - start))))
+            has[-1][at[owner[cells]], column[cells] - start] = 1
+        common += (has[0] * weight[start : start + BLOCK]) @ has[1].T
+    return common
+
+
+def _links_between_parts(members: DataFrame, sets: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """Similar texts a and b that join all parts (roots) of a band which similar texts connect.
+
+    ``members`` has band, node, root and weight. All pairs of a band are compared, two blocks in a task; of
+    the similar ones, a task returns as many as it takes to join their parts.
+    """
+    shared = members.sparkSession.sparkContext.broadcast(weights)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        node, root, second = (rows.column(c).to_numpy() for c in ("node", "root", "second"))
+        part, links = np.unique(root, return_inverse=True)[1], []
+        left, right = np.flatnonzero(~second), np.flatnonzero(second)
+        right = right if len(right) else left
+        if len(left) and part.any():
+            runs_of = [np.frombuffer(x, "<u4") for x in rows.column("runs").to_pylist()]
+            weight = np.array([shared.value[x % WIDTH].sum(dtype=np.float64) for x in runs_of])
+            common = _common_weight(runs_of, left, right, shared.value)
+            near = common >= least * (weight[left][:, None] + weight[right] - common)
+            for i in np.flatnonzero(near.any(axis=1)):
+                a, others = left[i], right[near[i]]
+                while len(others := others[part[others] != part[a]]):
+                    links.append((node[a], node[others[0]]))
+                    part[part == part[others[0]]] = part[a]
+        ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    rows = _block_pairs(members, least).join(sets, "node")
+    return reliable_checkpoint(rows.groupBy("band", "low", "up", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct())
 
 
 def _joined(roots: DataFrame, links: DataFrame, known: DataFrame) -> DataFrame:
@@ -270,8 +323,8 @@ def _joined(roots: DataFrame, links: DataFrame, known: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row for each document: doc_id, class_id (the smallest doc_id of its group) and links.
 
-    ``links`` counts the similar texts that the document's text was compared with. Texts without
-    words are alike. Rows without doc_id are left out; rows that repeat one are one document, of
+    ``links`` counts the similar texts that joined the document's text to its group; in large groups
+    these are not all that are similar. Texts without words are alike. Rows without doc_id are left out; rows that repeat one are one document, of
     which any text may be compared.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
@@ -286,26 +339,13 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     pairs = reliable_checkpoint(_leader_pairs(members.withColumns({"root": F.col("node"), "most": leaders}), 0, LEADERS, least))
     links = _similar(pairs, sets, weights, least)
     roots = connected(links)
-    ends = [F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")]
-    again = (F.least("a", "b") == F.col("low")) & (F.greatest("a", "b") == F.col("high"))
-    compared = pairs.select(*ends)
-    large = members.filter(F.col("size") > LEADERS + 1)
-    for turn in range(1, ROUNDS + 1):
-        known = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = reliable_checkpoint(_parted(known).select("node", "root", "weight").distinct())
-        if apart.isEmpty():
-            break
-        drawn = reliable_checkpoint(_fine_bands(sets, apart, weights, turn))
-        bands = reliable_checkpoint(_parted(drawn.select("node", "root", "weight", F.explode("bands").alias("band"))))
-        pairs = reliable_checkpoint(_leader_pairs(bands, turn, FINE_LEADERS, least).join(compared, again, "left_anti"))
-        forget(drawn, bands)
-        compared = compared.union(pairs.select(*ends))
-        more = _similar(pairs, sets, weights, least)
-        if more.isEmpty():
-            break
+    large = members.filter(F.col("size") > LEADERS + 1).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = reliable_checkpoint(_parted(large.select("band", "node", "root", "weight")))
+    if not apart.isEmpty():
+        more = _links_between_parts(apart, sets, weights, least)
         links = links.union(more)
-        roots = reliable_checkpoint(_joined(roots, more, apart))
-        forget(apart)
+        roots = reliable_checkpoint(_joined(roots, more, apart.select("node", "root").distinct()))
+    forget(apart)
     forget(members, sets)
     counts = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     classes = texts.select("profile", "node").join(roots, "node", "left").join(counts, "node", "left")
