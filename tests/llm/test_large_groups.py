@@ -26,6 +26,8 @@ def test_every_pair_of_a_large_band_counts(spark):
     found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
     assert len(alike) > 900
     assert {i for i in pairs if found[i + 1] == i} == alike
+    kept = {r.doc_id for r in near_dedup.keep_one(docs).collect()}
+    assert kept == {i for i, own in found.items() if i == own}
 
 
 def test_blocks_cover_every_pair_that_can_be_alike(spark, monkeypatch):
