@@ -97,12 +97,14 @@ def with_position(
     offsets = block_offsets(df, entity, order, block, length, stats_cols)
     if extra is not None:
         offsets = join_on(offsets, extra, entity, "left")
-    keyed = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block)))
-    joined = join_on(keyed, offsets, entity + ["__blk"], "inner")
-    within = Window.partitionBy(*entity, "__blk").orderBy(order)
-    return joined.withColumn(
+    # Structs are equal when their fields are, nulls included. With one key for the join and the
+    # window, the rows are shuffled once for both.
+    keyed = df.withColumn("__key", F.struct(*entity, F.floor(F.col(order) / F.lit(block)).alias("__blk")))
+    offsets = offsets.withColumn("__key", F.struct(*entity, "__blk")).drop(*entity, "__blk")
+    within = Window.partitionBy("__key").orderBy(order)
+    return keyed.join(offsets, "__key").withColumn(
         position, (F.col("__off") + F.row_number().over(within) - F.lit(1)).cast("bigint")
-    ).drop("__blk", "__off")
+    ).drop("__key", "__off")
 
 
 def moments(df: DataFrame, entity, cols) -> DataFrame:

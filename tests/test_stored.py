@@ -1,7 +1,11 @@
 """Tables stored between steps, and how often the steps shuffle their rows."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from faultline.operators.running import running_sums
+from faultline.operators.series import with_position
 from faultline.session import stored
 
 
@@ -10,3 +14,27 @@ def test_stored_rows_are_a_compressed_table(spark):
     kept = stored(rows)
     assert kept.columns == rows.columns and kept.exceptAll(rows).isEmpty() and kept.count() == 5000
     assert kept.inputFiles() and all(f.endswith(".parquet") for f in kept.inputFiles())
+
+
+def wide_shuffles(df, column):
+    """Shuffles in the plan through which ``column`` goes."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    output = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "Exchange" in plan
+    return len([s for s in re.split(r"\n\n", output) if re.match(r"\(\d+\) Exchange", s.strip()) and f"{column}#" in s])
+
+
+def test_positions_and_sums_shuffle_rows_once(spark):
+    rows = [(None if i % 3 == 0 else i % 3, i, float(i)) for i in range(60)]
+    df = stored(spark.createDataFrame(rows, "engine_id bigint, cycle bigint, reading double"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = with_position(df)
+        assert wide_shuffles(placed, "reading") == 1
+        assert {(r.engine_id, r.cycle): (r.position, r.n) for r in placed.collect()} == {(e, c): (c // 3, 20) for e, c, _ in rows}
+        sums = running_sums(df, ["engine_id"], "cycle", ["reading"])
+        for r in sums.collect():
+            own = [x for e, c, x in rows if e == r.engine_id]
+            assert (r.reading_upto, r.reading_all) == (sum(x for x in own if x <= r.reading), sum(own))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
