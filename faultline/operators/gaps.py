@@ -13,7 +13,7 @@ from faultline.functions.values import is_missing
 from faultline.operators.joins import join_on
 from faultline.operators.pieces import LENGTH, PIECE, in_pieces
 from faultline.schema import ENTITY, ORDER, SENSORS
-from faultline.session import reliable_checkpoint
+from faultline.session import stored
 
 _REGIME = "__regime"
 
@@ -33,7 +33,7 @@ def fill_missing(df: DataFrame, regime: Column, sensors=SENSORS, length: int = L
     either, or in a row without ``regime``, it stays as it is. Filled values fill no others.
     """
     sensors = list(sensors)
-    rows = reliable_checkpoint(in_pieces(df.withColumn(_REGIME, regime), [ENTITY], 0, length))
+    rows = stored(in_pieces(df.withColumn(_REGIME, regime), [ENTITY], 0, length))
     reading = lambda c: F.when(~is_missing(c), F.struct(F.col(ORDER).alias("at"), F.col(c).alias("value")))
     keys = [ENTITY, _REGIME]
     ends = rows.groupBy(*keys, PIECE).agg(*[f(reading(c)).alias(f"{name}_{c}") for c in sensors for name, f in (("first", F.min), ("last", F.max))])
