@@ -23,12 +23,17 @@ def level_shifts(df: DataFrame, sensors=SENSORS) -> DataFrame:
     cut removes. Without two different values they are null, 0 and 0. Missing cells don't count.
     """
     series = [ENTITY, "sensor"]
-    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("sensor"), present(c).alias("value")) for c in sensors]))
-    values = df.select(ENTITY, ORDER, cells).where("value is not null").withColumn("one", F.lit(1).cast("bigint"))
+    # Sensors stay columns until their sums are known, so that rows are shuffled and not cells.
+    wide = df.select(ENTITY, ORDER, *[present(c).alias(c) for c in sensors])
+    ones = {f"one_{c}": F.col(c).isNotNull().cast("int") for c in sensors}
+    sums = running_sums(wide, [ENTITY], ORDER, list(sensors), ones)
+    sides = {"value_upto": "{}_upto", "value_all": "{}_all", "one_upto": "one_{}_upto", "one_all": "one_{}_all"}
+    cell = lambda c: F.struct(F.lit(c).alias("sensor"), F.col(c).alias("value"), *[F.col(of.format(c)).alias(name) for name, of in sides.items()])
+    values = sums.select(ENTITY, ORDER, F.inline(F.array(*map(cell, sensors)))).where("value is not null")
     k, n = F.col("one_upto") - 1, F.col("one_all")
     before = F.col("value_upto") - F.col("value")
     shift = F.try_divide(F.col("value_all") - before, n - k) - F.try_divide(before, k.cast("double"))
-    cuts = running_sums(values, series, ORDER, ["one", "value"]).withColumn("shift", shift)
+    cuts = values.withColumn("shift", shift)
     cuts = cuts.select(*series, ORDER, "value", "shift", (F.col("shift") * F.col("shift") * k * (n - k) / n).alias("gain"))
     whole = cuts.groupBy(*series).agg(
         F.count("value").alias("readings"),
