@@ -33,8 +33,9 @@ from faultline.schema import ENTITY, FEATURES, FEED_COLUMNS, FEED_SCHEMA, MEASUR
 from faultline.sources.keyed_table import KeyedTable
 
 LATE_AFTER_SECONDS = 6 * 3600
-#: Cycles of an engine whose arrival is remembered together.
-SEEN_CYCLES = 4_096
+#: Cycles of an engine whose arrival is remembered together, and the parts that engines are dealt into.
+SEEN_CYCLES = 65_536
+SEEN_PARTS = 1_024
 WINDOW_SENSORS = ("sensor_2", "sensor_9")
 
 
@@ -70,26 +71,38 @@ def ingest_latest(stream: DataFrame, target: str, checkpoint: str, available_now
 
 
 def _keep_new(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first arrival of each cycle not seen before; the state has one bit for each cycle."""
-    seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(SEEN_CYCLES, np.uint8)
-    rows = pd.concat(frames).sort_values(RECEIVED, kind="stable").drop_duplicates(ORDER)
-    place = rows[ORDER].to_numpy() % SEEN_CYCLES
-    new = seen[place] == 0
-    seen[place] = 1
-    state.update((np.packbits(seen).tobytes(),))
-    yield rows[new].drop(columns=["unknown", "block"])
+    """The first arrival of each engine cycle not seen before.
+
+    The state has a word of 64 bits, one for each cycle, for every engine and word with a cycle seen.
+    """
+    rows = pd.concat(frames).sort_values(RECEIVED, kind="stable").drop_duplicates([ENTITY, ORDER])
+    engines, words, bits = (np.frombuffer(x, "<i8") for x in (state.get if state.exists else (b"", b"", b"")))
+    seen = pd.DataFrame({ENTITY: engines, "word": words, "bits": bits})
+    arrived = pd.DataFrame({ENTITY: rows[ENTITY].to_numpy("<i8"), "word": rows[ORDER].to_numpy("<i8") // 64})
+    place = rows[ORDER].to_numpy("<i8") % 64
+    at = pd.MultiIndex.from_frame(seen[[ENTITY, "word"]]).get_indexer(pd.MultiIndex.from_frame(arrived))
+    # Words not seen yet are at -1, the 0 at the end.
+    new = (np.append(seen["bits"], 0)[at] >> place) & 1 == 0
+    arrived["bits"] = np.left_shift(np.int64(1), place)
+    # Each bit occurs once, so the sum has all of them.
+    seen = pd.concat([seen, arrived[new]]).groupby([ENTITY, "word"], as_index=False)["bits"].sum()
+    state.update(tuple(seen[c].to_numpy("<i8").tobytes() for c in (ENTITY, "word", "bits")))
+    yield rows[new].drop(columns=["unknown", "part", "block"])
 
 
 def dedupe_first(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> str:
     """Write the first arrival of each (engine_id, cycle) to the parquet folder ``target``, once.
 
     The keys seen are streaming state: a bit for each cycle, SEEN_CYCLES of them together, so a
-    long engine is spread over many tasks. Later copies, re-sends and corrections are dropped.
+    long engine is spread over many tasks. Engines share the state of their part, so a large fleet
+    takes no more calls than SEEN_PARTS for these cycles. Later copies, re-sends and corrections are dropped.
     """
     rows = for_pandas(stream.select(*FEED_COLUMNS), FEED_COLUMNS)
     unknown = F.shiftright(NULLS, FEED_COLUMNS.index(ENTITY)) % 2
-    keyed = rows.withColumns({"unknown": unknown, "block": F.floor(F.col(ORDER) / SEEN_CYCLES)})
-    first = keyed.groupBy(ENTITY, "unknown", "block").applyInPandasWithState(_keep_new, returned(rows), "seen binary", "append", GroupStateTimeout.NoTimeout)
+    part = F.pmod(F.xxhash64(ENTITY), F.lit(SEEN_PARTS))
+    keyed = rows.withColumns({"unknown": unknown, "part": part, "block": F.floor(F.col(ORDER) / SEEN_CYCLES)})
+    held = "engines binary, words binary, bits binary"
+    first = keyed.groupBy("unknown", "part", "block").applyInPandasWithState(_keep_new, returned(rows), held, "append", GroupStateTimeout.NoTimeout)
     writer = from_pandas(first, FEED_SCHEMA, FEED_COLUMNS).writeStream.format("parquet").option("path", target).outputMode("append")
     q = _start(writer, checkpoint, available_now)
     if available_now:

@@ -161,3 +161,22 @@ def test_stream_dedupe_writes_each_key_once(spark):
     rows = spark.read.parquet(target).collect()
     got = sorted((str(r.engine_id), r.cycle, str(r.sensor_1), r.received_at.day) for r in rows)
     assert got == sorted([("1", 1, "1.0", 1), ("None", 1, "None", 1), ("1", 2, "nan", 2), ("0", 1, "5.0", 2), ("1", 5000, "7.0", 3), ("1", -1, "9.0", 3)])
+
+
+def test_stream_dedupe_takes_few_calls_for_many_engines(spark, monkeypatch):
+    calls, keep = spark.sparkContext.accumulator(0), st._keep_new
+
+    def counted(key, frames, state):
+        calls.add(1)
+        yield from keep(key, frames, state)
+
+    monkeypatch.setattr(st, "_keep_new", counted)
+    monkeypatch.setattr(st, "SEEN_PARTS", 4)
+    src, target, state = (fresh(spark, name) for name in ("landing", "t", "c"))
+    # Cycles 63 and 64 lie in different words of the state, and 63 is the sign bit of its word.
+    for i, cycles in enumerate([(62, 63), (63, 64), (62, 63, 64, 127)]):
+        feed_rows(spark, [(e, c, i + 1, 0, float(i)) for e in range(40) for c in cycles]).coalesce(1).write.parquet(f"{src}/p={i}")
+        st.dedupe_first(st.telemetry_stream(spark, f"{src}/*", 1), target, state)
+    got = sorted((r.engine_id, r.cycle, r.sensor_1) for r in spark.read.parquet(target).collect())
+    assert got == sorted((e, c, v) for e in range(40) for c, v in ((62, 0.0), (63, 0.0), (64, 1.0), (127, 2.0)))
+    assert 0 < calls.value <= 3 * 4
