@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.tokenizing import PieceEncoder
+from faultline.llm.words import slices
 from faultline.session import reliable_checkpoint
 
 _encoders: dict[int, PieceEncoder] = {}
@@ -55,17 +56,15 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1_000):
-                batch = whole.slice(start, 1_000)
-                ids = [x + tail for x in encoder.encode(batch.column(1).to_pylist())]
-                counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-                ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
-                lists = pa.ListArray.from_arrays(pa.array(ends), values)
-                kept = [batch.column(2 + i) for i in range(len(metadata))]
-                names = ["doc_id", "n_tokens", "token_ids", *metadata]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), lists, *kept], names)
+        for batch in slices(batches, 1):
+            ids = [x + tail for x in encoder.encode(batch.column(1))]
+            counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
+            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
+            lists = pa.ListArray.from_arrays(pa.array(ends), values)
+            kept = [batch.column(2 + i) for i in range(len(metadata))]
+            names = ["doc_id", "n_tokens", "token_ids", *metadata]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), lists, *kept], names)
 
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema if f.name in metadata}
     (

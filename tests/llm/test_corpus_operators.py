@@ -66,6 +66,13 @@ def test_encoding_in_parts_equals_the_library():
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_forgets_rare_parts_within_a_call():
+    with open(default_tokenizer_file()) as file:
+        encoder = PieceEncoder(file.read(), keep=100)
+    encoder.encode([" ".join(f"word{i}" for i in range(1_000))])
+    assert len(encoder.parts) <= 100
+
+
 def test_mix_meets_targets(spark, docs, empty):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5)).alias("source"), (F.col("id") % 97).alias("size"))
     mixed = mixing.mix(many)
