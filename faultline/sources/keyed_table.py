@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+#: Stored bytes that a task resolves at most, about; larger tables are read in more parts than the session's.
+PART_BYTES = 64 << 20
+
 
 @dataclass
 class KeyedTable:
@@ -72,7 +75,13 @@ class KeyedTable:
         except AnalysisException:
             raise FileNotFoundError(f"no batch has been applied to {self.path}") from None
         cols = columns or [c for c in raw.columns if c != "batch"]
-        return self._resolve(raw.select(*cols))
+        rows = raw.select(*cols)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        size = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+        parts = size // PART_BYTES + 1
+        if parts > int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(parts, *self.keys)
+        return self._resolve(rows)
 
     def compact_into(self, path: str) -> KeyedTable:
         """Write the current table as one batch to a new folder and return the table kept there.

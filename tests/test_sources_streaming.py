@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.schema import FEED_COLUMNS, TELEMETRY_COLUMNS
-from faultline.sources import csv_export, whitespace
+from faultline.sources import csv_export, keyed_table, whitespace
 from faultline.sources.keyed_table import KeyedTable
 from faultline.streaming import telemetry as st
 
@@ -180,3 +180,13 @@ def test_stream_dedupe_takes_few_calls_for_many_engines(spark, monkeypatch):
     got = sorted((r.engine_id, r.cycle, r.sensor_1) for r in spark.read.parquet(target).collect())
     assert got == sorted((e, c, v) for e in range(40) for c, v in ((62, 0.0), (63, 0.0), (64, 1.0), (127, 2.0)))
     assert 0 < calls.value <= 3 * 4
+
+
+def test_large_keyed_tables_are_read_in_more_parts(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path / "t"), ("k",), ("v",))
+    for batch in range(2):
+        table.merge(spark.range(2_000).select(F.col("id").alias("k"), F.lit(batch).alias("v")), batch)
+    monkeypatch.setattr(keyed_table, "PART_BYTES", 500)
+    found = table.read()
+    assert found.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert found.filter("v = 1").count() == found.count() == 2_000
