@@ -13,6 +13,8 @@ sends a row only to ranges that hold some of its terms, so there are never more
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +26,8 @@ from faultline.session import work_folder
 
 #: Bytes of text in a slice, on average.
 SLICE = 8_000_000
+#: Words of a slice whose losses are worked out together, about.
+BLOCK = 200_000
 #: Ranges of terms at least, and slices for each range in large corpora.
 RANGES, SLICES_A_RANGE = 256, 4
 #: How many words seen after a word weigh as much as the frequency of single words. Of 0.5 to 5,000, this
@@ -76,8 +80,8 @@ def _count(docs: pa.Table, target: pa.Table, number: int, ranges: int) -> pa.Tab
     sizes, _, kinds = _terms(docs["text"])
     chosen = np.repeat(_is_target(docs, target), sizes + 1)
     rows = []
-    for kind, terms in enumerate(kinds):
-        known, at = np.unique(terms, return_inverse=True)
+    for kind in range(len(kinds)):
+        known, at = np.unique(kinds.pop(0), return_inverse=True)
         counts = [np.bincount(some, minlength=len(known)) for some in (at, at[chosen])]
         of, starts = np.unique(known // np.uint64(2**64 // ranges + 1), return_index=True)
         for r, a, b in zip(of.tolist(), starts, [*starts[1:], len(known)]):
@@ -110,21 +114,43 @@ def _mean_losses(
     that of all documents. ``totals`` holds the distinct words of all documents, all words, and
     those of target documents."""
     sizes, before, kinds = _terms(texts)
-    doc = np.repeat(np.arange(len(sizes)), sizes + 1)
     sums = sums.sort_by([("kind", "ascending"), ("range", "ascending")])
+    places, found = [], []
+    while kinds:
+        part = sums.filter(pc.equal(sums["kind"], len(places)))
+        places.append(np.unique(kinds.pop(0), return_inverse=True)[1].astype(np.int32))
+        found.append({name: _numbers(part[name]) for name in ("n", "n_target")})
+    del sums, part
+    # Some documents at a time, so that only the places and counts are as long as the slice.
+    bounds = np.concatenate([[0], np.cumsum(sizes + 1)])
+    means: list[list[np.ndarray]] = [[np.zeros(0)], [np.zeros(0)]]
+    start = 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + BLOCK, side="right")) - 1)
+        words = slice(bounds[start], bounds[stop])
+        some = _losses(sizes[start:stop], before[words] - bounds[start], [at[words] for at in places], found, target[start:stop], totals)
+        for mean, more in zip(means, some):
+            mean.append(more)
+        start = stop
+    return sizes, [np.concatenate(mean) for mean in means]
+
+
+def _losses(
+    sizes: np.ndarray, before: np.ndarray, places: list[np.ndarray], sums: list[dict[str, np.ndarray]], target: np.ndarray, totals: tuple[int, int, int]
+) -> Iterator[np.ndarray]:
+    """The mean losses of some documents, first under the target model. ``places`` says for words and
+    for pairs where in ``sums`` each one's counts are."""
+    doc = np.repeat(np.arange(len(sizes)), sizes + 1)
     found: dict[str, list[np.ndarray]] = {"n": [], "n_target": []}
-    for kind, terms in enumerate(kinds):
-        part = sums.filter(pc.equal(sums["kind"], kind))
-        known, at = np.unique(terms, return_inverse=True)
-        _, place, times = np.unique(doc * len(known) + at, return_inverse=True, return_counts=True)
+    for at, part in zip(places, sums):
+        _, place, times = np.unique(doc * len(part["n"]) + at, return_inverse=True, return_counts=True)
         own = times[place]
-        found["n"].append(_numbers(part["n"])[at] - own)
-        found["n_target"].append(_numbers(part["n_target"])[at] - own * target[doc])
+        found["n"].append(part["n"][at] - own)
+        found["n_target"].append(part["n_target"][at] - own * target[doc])
     distinct, total, total_target = totals
     rest = total - sizes - 1
     rest_target = total_target - (sizes + 1) * target
     none = rest_target == 0
-    means = []
     for name, total in (("n_target", np.where(none, rest, rest_target)), ("n", rest)):
         word, pair = (np.where(none[doc], a, b) for a, b in zip(found["n"], found[name]))
         # Smoothing in proportion to a model's size: what neither has seen costs the same in both.
@@ -133,8 +159,7 @@ def _mean_losses(
         prior = PRIOR * share[doc]
         loss = -np.log((pair + prior * single) / (word[before] + prior))
         loss[np.cumsum(sizes + 1) - sizes - 1] = 0
-        means.append(np.bincount(doc, loss, len(sizes)) / np.maximum(sizes, 1))
-    return sizes, means
+        yield np.bincount(doc, loss, len(sizes)) / np.maximum(sizes, 1)
 
 
 def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -73,6 +74,21 @@ def test_encoder_forgets_rare_parts_within_a_call():
     assert len(encoder.parts) <= 100
 
 
+def test_losses_of_a_slice_take_little_memory():
+    words = np.random.default_rng(1).integers(0, 20_000, (1_000, 1_000))
+    docs = pa.table({"doc_id": range(1_000), "text": [" ".join(f"w{x}" for x in row) for row in words.tolist()]})
+    target = pa.table({"target_id": range(0, 1_000, 2)})
+    counts = language_models._count(docs, target, 0, 2)
+    sums = pa.concat_tables([language_models._add_up(counts.slice(i, 1)) for i in range(4)])
+    totals = tuple(sum(sums[name].to_pylist()[:2]) for name in language_models._TOTALS)
+    chosen = language_models._is_target(docs, target)
+    tracemalloc.start()
+    sizes, means = language_models._mean_losses(docs["text"], chosen, sums, totals)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(len(mean) == 1_000 for mean in means) and peak < 120 * sizes.sum()
+
+
 def test_mix_meets_targets(spark, docs, empty):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5)).alias("source"), (F.col("id") % 97).alias("size"))
     mixed = mixing.mix(many)
