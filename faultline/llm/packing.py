@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.token_files import shared_encoder
-from faultline.llm.words import mixed
-from faultline.session import reliable_checkpoint
+from faultline.llm.words import mixed, slices
+from faultline.session import stored
 
 #: Token ids in a shard, about; ids of a seed that its neighbours are sought by; neighbours looked at.
 SHARD = 4_000_000
@@ -30,8 +30,16 @@ _BLOCK = 1 << 12
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
-def encoded(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """doc_id, ids (little-endian, 32 bits each, ``end_id`` last) and near, which similar documents
+def id_type(tokenizer_json: str, end_id: int) -> np.dtype:
+    """The type that ids are kept in between tasks: 16 bits if they all fit."""
+    from tokenizers import Tokenizer
+
+    most = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
+    return np.dtype("<u2" if most < 1 << 16 else "<u4")
+
+
+def encoded(docs: DataFrame, tokenizer_json: str, end_id: int, kind: np.dtype) -> DataFrame:
+    """doc_id, size and ids (of type ``kind``, ``end_id`` last) and near, which similar documents
     tend to share; also one row a task and block of ids with the numbers of documents that have them."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     tail = np.array([end_id], dtype="<u4").tobytes()
@@ -39,29 +47,32 @@ def encoded(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value)
         seen = np.zeros(0, np.int64)
-        names = ["doc_id", "near", "ids", "block", "counts"]
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1_000):
-                batch = whole.slice(start, 1_000)
-                ids = [x + tail for x in encoder.encode(batch.column(1).to_pylist())]
-                flat = np.frombuffer(b"".join(ids), "<u4")
-                doc = np.repeat(np.arange(len(ids), dtype=np.uint64), [len(x) // 4 for x in ids])
-                pairs = np.unique((doc << np.uint64(32)) | flat)
-                single = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                counts = np.bincount(single)
-                if len(counts) > len(seen):
-                    seen = np.pad(seen, (0, -(-len(counts) // _BLOCK) * _BLOCK - len(seen)))
-                seen[: len(counts)] += counts
-                firsts = np.searchsorted(pairs, np.arange(len(ids), dtype=np.uint64) << np.uint64(32))
-                near = np.minimum.reduceat(mixed(single.astype(np.uint64) + np.uint64(1)), firsts).view(np.int64)
-                none = [pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(near), pa.array(ids, pa.binary()), *none], names)
+        names = ["doc_id", "near", "size", "ids", "block", "counts"]
+        for batch in slices(batches, 1):
+            ids = [x + tail for x in encoder.encode(batch.column(1))]
+            flat = np.frombuffer(b"".join(ids), "<u4")
+            sizes = np.array([len(x) // 4 for x in ids])
+            doc = np.repeat(np.arange(len(ids), dtype=np.uint64), sizes)
+            pairs = np.sort((doc << np.uint64(32)) | flat)
+            pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
+            single = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            counts = np.bincount(single)
+            if len(counts) > len(seen):
+                seen = np.pad(seen, (0, -(-len(counts) // _BLOCK) * _BLOCK - len(seen)))
+            seen[: len(counts)] += counts
+            firsts = np.searchsorted(pairs, np.arange(len(ids), dtype=np.uint64) << np.uint64(32))
+            near = np.minimum.reduceat(mixed(single.astype(np.uint64) + np.uint64(1)), firsts).view(np.int64)
+            raw = flat.astype(kind).tobytes()
+            cuts = [0, *(np.cumsum(sizes) * kind.itemsize).tolist()]
+            short = pa.array([raw[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
+            none = [pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(near), pa.array(sizes), short, *none], names)
         blocks = [seen[i : i + _BLOCK].astype("<i8").tobytes() for i in range(0, len(seen), _BLOCK)]
-        none = [pa.nulls(len(blocks), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+        none = [pa.nulls(len(blocks), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.binary())]
         yield pa.RecordBatch.from_arrays([*none, pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], names)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")))
-    return texts.mapInArrow(encode, "doc_id bigint, near bigint, ids binary, block int, counts binary")
+    return texts.mapInArrow(encode, "doc_id bigint, near bigint, size bigint, ids binary, block int, counts binary")
 
 
 def _document_counts(rows: DataFrame) -> np.ndarray:
@@ -144,18 +155,19 @@ def pack(docs: DataFrame, tokenizer_json: str, window: int = 2_048, end_id: int
     """
     if window < 1 or window & (window - 1):
         raise ValueError("the window must be a power of two")
-    stored = reliable_checkpoint(encoded(docs, tokenizer_json, end_id))
-    rows = stored.filter("block is null").select("doc_id", "near", "ids")
-    size = rows.agg(F.count(F.lit(1)).alias("docs"), F.coalesce(F.sum(F.octet_length("ids")), F.lit(0)).alias("bytes")).first()
-    many, tokens = size["docs"], size["bytes"] // 4
-    shared = docs.sparkSession.sparkContext.broadcast(_document_counts(stored))
+    kind = id_type(tokenizer_json, end_id)
+    kept = stored(encoded(docs, tokenizer_json, end_id, kind))
+    rows = kept.filter("block is null").select("doc_id", "near", "ids", "size")
+    many, tokens = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    rows = rows.drop("size")
+    shared = docs.sparkSession.sparkContext.broadcast(_document_counts(kept))
 
     def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = [batch for batch in batches if batch.num_rows]
         if not shard:
             return
         names = [d for batch in shard for d in batch.column(0).to_pylist()]
-        ids = [np.frombuffer(x, "<u4") for batch in shard for x in batch.column(2).to_pylist()]
+        ids = [np.frombuffer(x, kind) for batch in shard for x in batch.column(2).to_pylist()]
         sizes = [len(x) for x in ids]
         first = TaskContext.get().partitionId() << 32
         index = Index(ids, shared.value, many, tokens / many)
@@ -171,7 +183,7 @@ def pack(docs: DataFrame, tokenizer_json: str, window: int = 2_048, end_id: int
     def table(found, names, sizes, ids, first) -> pa.RecordBatch:
         doc, start, length, sequence, offset = zip(*found)
         numbers = [[names[d] for d in doc], start, length, [sizes[d] for d in doc], [first + s for s in sequence], offset]
-        cut = [ids[d][a : a + n].tobytes() for d, a, n in zip(doc, start, length)]
+        cut = [ids[d][a : a + n].astype("<u4").tobytes() for d, a, n in zip(doc, start, length)]
         columns = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
         return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in numbers), pa.array(cut, pa.binary())], columns)
 

@@ -46,6 +46,16 @@ def test_every_id_lies_in_one_piece(spark, model, monkeypatch):
     assert packing.pack(docs.limit(0), model).isEmpty()
 
 
+def test_ids_between_tasks_take_two_bytes(spark, model, monkeypatch):
+    kept = []
+    monkeypatch.setattr(packing, "stored", lambda rows: kept.append(rows) or rows)
+    packing.pack(spark.createDataFrame([(1, "one two three"), (2, None)], "doc_id bigint, text string"), model)
+    rows = kept[0].filter("ids is not null").collect()
+    plain = Tokenizer.from_str(model)
+    due = [[*plain.encode("one two three").ids, 1], [1]]
+    assert [np.frombuffer(r.ids, "<u2").tolist() for r in sorted(rows, key=lambda r: r.doc_id)] == due
+
+
 def test_like_documents_share_a_sequence(spark, model):
     draw = random.Random(3)
     words = {t: [f"{a}{b}{t}" for a in ("kor", "lim", "sna", "vep") for b in ("ta", "du", "mo")] for t in "xyz"}
