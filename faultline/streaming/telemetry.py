@@ -16,7 +16,7 @@ long-running deployment starts the same query with a processing-time trigger ins
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,8 +33,7 @@ from faultline.schema import ENTITY, FEATURES, FEED_COLUMNS, FEED_SCHEMA, MEASUR
 from faultline.sources.keyed_table import KeyedTable
 
 LATE_AFTER_SECONDS = 6 * 3600
-#: Cycles of an engine whose arrival is remembered together, and the parts that engines are dealt into.
-SEEN_CYCLES = 65_536
+#: The parts that engine cycles are dealt into to remember which have arrived.
 SEEN_PARTS = 1_024
 WINDOW_SENSORS = ("sensor_2", "sensor_9")
 
@@ -75,35 +74,43 @@ def _keep_new(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterato
 
     The state has a word of 64 bits, one for each cycle, for every engine and word with a cycle seen.
     """
-    rows = pd.concat(frames).sort_values(RECEIVED, kind="stable").drop_duplicates([ENTITY, ORDER])
-    engines, words, bits = (np.frombuffer(x, "<i8") for x in (state.get if state.exists else (b"", b"", b"")))
-    seen = pd.DataFrame({ENTITY: engines, "word": words, "bits": bits})
-    arrived = pd.DataFrame({ENTITY: rows[ENTITY].to_numpy("<i8"), "word": rows[ORDER].to_numpy("<i8") // 64})
-    place = rows[ORDER].to_numpy("<i8") % 64
-    at = pd.MultiIndex.from_frame(seen[[ENTITY, "word"]]).get_indexer(pd.MultiIndex.from_frame(arrived))
-    # Words not seen yet are at -1, the 0 at the end.
-    new = (np.append(seen["bits"], 0)[at] >> place) & 1 == 0
-    arrived["bits"] = np.left_shift(np.int64(1), place)
-    # Each bit occurs once, so the sum has all of them.
-    seen = pd.concat([seen, arrived[new]]).groupby([ENTITY, "word"], as_index=False)["bits"].sum()
-    state.update(tuple(seen[c].to_numpy("<i8").tobytes() for c in (ENTITY, "word", "bits")))
-    yield rows[new].drop(columns=["unknown", "part", "block"])
-
-
-def dedupe_first(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> str:
+    rows = pd.concat(frames)
+    engines, words, cycles, received = (rows[c].to_numpy("<i8") for c in (ENTITY, "word", ORDER, RECEIVED))
+    order = np.lexsort((received, cycles, words, engines))
+    engines, words, cycles = engines[order], words[order], cycles[order]
+    first = _starts(engines, words, cycles)
+    arrived = engines[first], words[first], np.left_shift(np.int64(1), cycles[first] % 64)
+    seen = [np.frombuffer(x, "<i8") for x in (state.get if state.exists else (b"", b"", b""))]
+    engines, words, bits = (np.concatenate(x) for x in zip(seen, arrived))
+    # The sort is stable, so what was seen of a word comes before what has arrived.
+    by = np.lexsort((words, engines))
+    engines, words, bits = engines[by], words[by], bits[by]
+    old, starts = by < len(seen[0]), _starts(engines, words)
+    before = np.repeat(np.where(old, bits, 0)[starts], np.diff(starts, append=len(by)))
+    new = ~old & (before & bits == 0)
+    state.update(tuple(x.tobytes() for x in (engines[starts], words[starts], np.bitwise_or.reduceat(bits, starts))))
+    yield rows.iloc[order[first[by[new] - len(seen[0])]]].drop(columns=["word", "part"])
+
+
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts."""
+    return np.flatnonzero(np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0)))
+
+
+def dedupe_first(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, columns: Sequence[str] = FEED_COLUMNS) -> str:
     """Write the first arrival of each (engine_id, cycle) to the parquet folder ``target``, once.
 
-    The keys seen are streaming state: a bit for each cycle, SEEN_CYCLES of them together, so a
-    long engine is spread over many tasks. Engines share the state of their part, so a large fleet
-    takes no more calls than SEEN_PARTS for these cycles. Later copies, re-sends and corrections are dropped.
+    The keys seen are streaming state: a bit for each cycle, 64 of them in a word. Words are dealt into
+    SEEN_PARTS by engine and place, so a long engine is spread over many tasks, and neither a large fleet nor
+    cycles far apart take more calls than that. Later copies, re-sends and corrections are dropped.
+    ``columns`` are those to keep, among them the engine, the cycle and the receipt time.
     """
-    rows = for_pandas(stream.select(*FEED_COLUMNS), FEED_COLUMNS)
-    unknown = F.shiftright(NULLS, FEED_COLUMNS.index(ENTITY)) % 2
-    part = F.pmod(F.xxhash64(ENTITY), F.lit(SEEN_PARTS))
-    keyed = rows.withColumns({"unknown": unknown, "part": part, "block": F.floor(F.col(ORDER) / SEEN_CYCLES)})
+    rows = for_pandas(stream.select(*columns), columns)
+    unknown = F.shiftright(NULLS, columns.index(ENTITY)) % 2
+    keyed = rows.withColumn("word", F.shiftright(ORDER, 6) * 2 + unknown).withColumn("part", F.pmod(F.xxhash64(ENTITY, "word"), F.lit(SEEN_PARTS)))
     held = "engines binary, words binary, bits binary"
-    first = keyed.groupBy("unknown", "part", "block").applyInPandasWithState(_keep_new, returned(rows), held, "append", GroupStateTimeout.NoTimeout)
-    writer = from_pandas(first, FEED_SCHEMA, FEED_COLUMNS).writeStream.format("parquet").option("path", target).outputMode("append")
+    first = keyed.groupBy("part").applyInPandasWithState(_keep_new, returned(rows), held, "append", GroupStateTimeout.NoTimeout)
+    writer = from_pandas(first, FEED_SCHEMA, columns).writeStream.format("parquet").option("path", target).outputMode("append")
     q = _start(writer, checkpoint, available_now)
     if available_now:
         run(q)
@@ -134,15 +141,18 @@ def _on_time(df: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> F.Column:
 
 def _window_totals(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """A window's totals after some more readings; the state holds its engines, counts and sums."""
-    known, *sums = state.get if state.exists else (b"", 0, 0.0, 0, 0.0, 0)
+    known, unknown, *sums = state.get if state.exists else (b"", 0, 0, 0.0, 0, 0.0, 0)
     rows = pd.concat(frames)
-    engines = np.unique(np.concatenate([np.frombuffer(known, "<i8").reshape(-1, 2), rows[["unknown", ENTITY]].to_numpy("<i8")]), axis=0)
+    named = rows["unknown"].to_numpy() == 0
+    engines = pd.unique(np.concatenate([np.frombuffer(known, "<i8"), rows[ENTITY].to_numpy("<i8")[named]]))
+    # Readings without an engine id count as one engine.
+    unknown = max(unknown, int(not named.all()))
     sums[0] += len(rows)
     for i, c in enumerate(WINDOW_SENSORS):
         sums[1 + 2 * i] += float(rows[c].sum())
         sums[2 + 2 * i] += int(rows[c].count())
-    state.update((engines.astype("<i8").tobytes(), *sums))
-    yield pd.DataFrame([[key[0], sums[0], len(engines), *sums[1:]]], columns=["hour", "readings", "engines", "sum_2", "n_2", "sum_9", "n_9"])
+    state.update((engines.tobytes(), unknown, *sums))
+    yield pd.DataFrame([[key[0], sums[0], len(engines) + unknown, *sums[1:]]], columns=["hour", "readings", "engines", "sum_2", "n_2", "sum_9", "n_9"])
 
 
 def hourly_window_stats(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> KeyedTable:
@@ -153,13 +163,14 @@ def hourly_window_stats(stream: DataFrame, target: str, checkpoint: str, availab
     streaming state; each micro-batch upserts the windows that it changed.
     """
     spark = stream.sparkSession
-    first = dedupe_first(stream.where(_on_time(stream)), f"{target}/first", f"{checkpoint}/first", available_now)
+    columns = [ENTITY, ORDER, *WINDOW_SENSORS, MEASURED, RECEIVED]
+    first = dedupe_first(stream.where(_on_time(stream)), f"{target}/first", f"{checkpoint}/first", available_now, columns)
     hour = F.floor(F.unix_micros(MEASURED) / 3_600_000_000)
     sensors = [F.coalesce(_present(c), F.lit(float("nan"))).alias(c) for c in WINDOW_SENSORS]
     unknown = F.col(ENTITY).isNull().cast("bigint").alias("unknown")
     rows = telemetry_stream(spark, first).select(hour.alias("hour"), unknown, F.coalesce(ENTITY, F.lit(0)).alias(ENTITY), *sensors)
     out = "hour bigint, readings bigint, engines bigint, sum_2 double, n_2 bigint, sum_9 double, n_9 bigint"
-    held = "engines binary, readings bigint, sum_2 double, n_2 bigint, sum_9 double, n_9 bigint"
+    held = "engines binary, unknown bigint, readings bigint, sum_2 double, n_2 bigint, sum_9 double, n_9 bigint"
     totals = rows.groupBy("hour").applyInPandasWithState(_window_totals, out, held, "update", GroupStateTimeout.NoTimeout)
     start = F.col("hour") * 3_600_000_000
     windows = totals.select(

@@ -182,6 +182,39 @@ def test_stream_dedupe_takes_few_calls_for_many_engines(spark, monkeypatch):
     assert 0 < calls.value <= 3 * 4
 
 
+def test_stream_dedupe_takes_few_calls_for_cycles_far_apart(spark, monkeypatch):
+    calls, keep = spark.sparkContext.accumulator(0), st._keep_new
+
+    def counted(key, frames, state):
+        calls.add(1)
+        yield from keep(key, frames, state)
+
+    monkeypatch.setattr(st, "_keep_new", counted)
+    monkeypatch.setattr(st, "SEEN_PARTS", 4)
+    src, target, state = (fresh(spark, name) for name in ("landing", "t", "c"))
+    keys = [(e, i * 1_000_000) for e in (0, None) for i in range(-20, 20)]
+    for i, some in enumerate([keys[::2], keys]):
+        feed_rows(spark, [(e, c, i + 1, 0, float(i)) for e, c in some]).coalesce(1).write.parquet(f"{src}/p={i}")
+        st.dedupe_first(st.telemetry_stream(spark, f"{src}/*", 1), target, state)
+    got = {(r.engine_id, r.cycle, r.sensor_1) for r in spark.read.parquet(target).collect()}
+    assert got == {(*k, float(i % 2)) for i, k in enumerate(keys)}
+    assert 0 < calls.value <= 2 * 4
+
+
+def test_hourly_windows_go_on_after_a_restart(spark):
+    src, target, state = (fresh(spark, name) for name in ("landing", "t", "c"))
+    nan = float("nan")
+    batches = [
+        [(0, 1, 1, 0, 1.0), (None, 1, 1, 5, 2.0), (7, 1, 2, 0, nan)],
+        [(0, 1, 1, 9, 50.0), (0, 2, 1, 9, 6.0), (5, 1, 1, 9, None), (None, 2, 1, 9, 3.0)],
+    ]
+    for i, rows in enumerate(batches):
+        feed_rows(spark, rows).coalesce(1).write.parquet(f"{src}/p={i}")
+        table = st.hourly_window_stats(st.telemetry_stream(spark, f"{src}/*", 1), target, state)
+    got = {r.window_start.day: (r.readings, r.engines, r.mean_sensor_2, r.mean_sensor_9) for r in table.read().collect()}
+    assert got == {1: (5, 3, 3.0, 3.0), 2: (1, 1, None, None)}
+
+
 def test_large_keyed_tables_are_read_in_more_parts(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path / "t"), ("k",), ("v",))
     for batch in range(2):
